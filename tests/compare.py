@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -19,6 +20,17 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+def _instant(v):
+    """Timestamps and dates as integer microseconds since the epoch (UTC)."""
+    if isinstance(v, pd.Timestamp):
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).value // 1000
+    if isinstance(v, datetime.datetime):
+        return _instant(pd.Timestamp(v))
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).value // 1000
+    return v
+
+
 def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -36,7 +48,7 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
         else:
             out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v).astype(object)
             out[c] = out[c].map(lambda v: None if (v is None or (isinstance(v, float) and np.isnan(v))) else v)
-            out[c] = out[c].map(lambda v: v.value // 1000 if isinstance(v, pd.Timestamp) else v)
+            out[c] = out[c].map(_instant)
     return out
 
 
