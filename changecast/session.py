@@ -14,13 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings every job relies on: UTC times, adaptive execution with skew
-# handling, and a top-k window limit wide enough for the 5000-file cap.
+# handling, a top-k window limit wide enough for the 5000-file cap, and
+# repeated JSON object keys read as the last one given.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
