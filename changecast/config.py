@@ -62,3 +62,40 @@ class TrimConfig:
     quantile: float = 0.995
     columns: tuple[str, ...] = TRIM_COLUMNS
     min_changes: int = 1
+
+
+@dataclass(frozen=True)
+class PullRequestConfig:
+    """Parameters of the pull-request feature job.
+
+    Keywords match anywhere in the text, ignoring case.  ``as_of`` is the
+    time pull-request ages are measured to; ``None`` takes the latest
+    ``updated_at`` of the current table.  ``repo_vocab`` lists the
+    repositories that get an indicator; ``None`` takes the ``top_repos`` with
+    the most current pull requests.
+    """
+
+    as_of: str | None = None
+    intense_at: int = 10
+    feature_keywords: tuple[str, ...] = ("feat", "feature", "add", "implement", "support")
+    fix_keywords: tuple[str, ...] = ("fix", "bug", "patch", "hotfix", "resolve")
+    refactor_keywords: tuple[str, ...] = ("refactor", "cleanup", "clean up", "restructure", "simplify")
+    security_keywords: tuple[str, ...] = ("security", "auth", "crypt", "password", "token", "secret", "permission")
+    financial_keywords: tuple[str, ...] = ("payment", "billing", "invoice", "price", "wallet", "transaction", "money")
+    small_body_max: int = 500
+    medium_body_max: int = 2000
+    many_files_at: int = 20
+    top_authors: int = 20
+    top_repos: int = 7
+    repo_vocab: tuple[str, ...] | None = None
+    # Weights of the risk reasons in the rule score, and the normalised score
+    # at or above which a pull request is labelled risky.
+    rule_weights: tuple[tuple[str, float], ...] = (
+        ("many_files", 2.0),
+        ("touches_financial", 3.0),
+        ("touches_security", 3.0),
+        ("many_comments", 1.0),
+        ("title_financial", 2.0),
+        ("title_security", 2.0),
+    )
+    risky_at: float = 0.5
