@@ -115,12 +115,12 @@ PREPARED_PANEL_SQL = r"""
 SELECT line_no, repo, file,
        try_cast(window_start AS TIMESTAMPTZ) AS window_start,
        try_cast(window_end AS TIMESTAMPTZ) AS window_end,
-       coalesce(CASE WHEN isnan(changes_count) THEN 0 ELSE changes_count END, 0) AS changes_count,
-       coalesce(CASE WHEN isnan(lines_added) THEN 0 ELSE lines_added END, 0) AS lines_added,
-       coalesce(CASE WHEN isnan(lines_removed) THEN 0 ELSE lines_removed END, 0) AS lines_removed,
-       coalesce(CASE WHEN isnan(churn) THEN 0 ELSE churn END, 0) AS churn,
-       coalesce(CASE WHEN isnan(complexity_sum) THEN 0 ELSE complexity_sum END, 0) AS complexity_sum,
-       coalesce(CASE WHEN isnan(n_authors) THEN 0 ELSE n_authors END, 0) AS n_authors,
+       coalesce(CASE WHEN changes_count::VARCHAR IN ('nan', '-nan') THEN 0 ELSE changes_count END, 0) AS changes_count,
+       coalesce(CASE WHEN lines_added::VARCHAR IN ('nan', '-nan') THEN 0 ELSE lines_added END, 0) AS lines_added,
+       coalesce(CASE WHEN lines_removed::VARCHAR IN ('nan', '-nan') THEN 0 ELSE lines_removed END, 0) AS lines_removed,
+       coalesce(CASE WHEN churn::VARCHAR IN ('nan', '-nan') THEN 0 ELSE churn END, 0) AS churn,
+       coalesce(CASE WHEN complexity_sum::VARCHAR IN ('nan', '-nan') THEN 0 ELSE complexity_sum END, 0) AS complexity_sum,
+       coalesce(CASE WHEN n_authors::VARCHAR IN ('nan', '-nan') THEN 0 ELSE n_authors END, 0) AS n_authors,
        coalesce(CASE WHEN isfinite(try_cast(will_change AS DOUBLE)) THEN trunc(try_cast(will_change AS DOUBLE)) END, 0)::INT
          AS will_change
 FROM change_panel
