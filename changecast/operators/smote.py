@@ -37,8 +37,13 @@ def _uniform(seed: int, *cols) -> F.Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
-def _distance(a: str, b: str) -> F.Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v))
+def _distance(a: str, b: str, dims: int) -> F.Column:
+    """Euclidean distance of two feature arrays, unrolled per index so that it compiles to plain arithmetic."""
+    total = F.lit(0.0)
+    for i in range(dims):
+        diff = F.col(a)[i] - F.col(b)[i]
+        total = total + diff * diff
+    return F.sqrt(total)
 
 
 def _bucketize(df: DataFrame, splits: list[float], inputs: list[str], outputs: list[str]) -> DataFrame:
@@ -79,8 +84,10 @@ def nearest_slots(points: DataFrame, k: int = 5) -> DataFrame:
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     n_points = points.count()
     axis = _axis(points)
-    proj = F.aggregate(F.zip_with("vec", F.array(*[F.lit(a) for a in axis]), lambda x, a: x * a), F.lit(0.0),
-                       lambda acc, v: acc + v)
+    dims = len(axis)
+    proj = F.lit(0.0)
+    for i, a in enumerate(axis):
+        proj = proj + F.col("vec")[i] * F.lit(a)
     projected = points.withColumn("p", proj)
     n_buckets = max(1, n_points // POINTS_PER_BUCKET)
     qs = projected.approxQuantile("p", [i / n_buckets for i in range(1, n_buckets)], 1.0 / (10 * n_buckets)) if n_buckets > 1 else []
@@ -101,7 +108,7 @@ def nearest_slots(points: DataFrame, k: int = 5) -> DataFrame:
     by_dist = Window.partitionBy("pid").orderBy("dist", "zid").rowsBetween(Window.unboundedPreceding, 0)
     self_slots = F.least(F.col("n") - 1, F.lit(k))
     bound = (
-        near.withColumn("dist", _distance("vec", "zvec"))
+        near.withColumn("dist", _distance("vec", "zvec", dims))
         .withColumn("_cum", F.sum("zn").over(by_dist) + self_slots)
         .groupBy("pid").agg(F.min(F.when(F.col("_cum") >= k, F.col("dist"))).alias("bound"))
     )
@@ -119,7 +126,7 @@ def nearest_slots(points: DataFrame, k: int = 5) -> DataFrame:
     cand = (
         band.join(others, "_b")
         .where((F.col("zid") != F.col("pid")) & (F.abs(F.col("zp") - F.col("p")) <= F.col("bound")))
-        .withColumn("dist", _distance("vec", "zvec"))
+        .withColumn("dist", _distance("vec", "zvec", dims))
         .where(F.col("dist") <= F.col("bound"))
     )
     need = F.lit(k) - F.least(F.col("n") - 1, F.lit(k))
