@@ -4,15 +4,20 @@ Exact k-nearest neighbours without an all-pairs join:
 
 1. Identical minority rows are collapsed into distinct points with a count,
    so a heavily repeated row costs one point, not a quadratic block.
-2. Points are projected onto their first principal axis and ranked along it
-   (range buckets at approximate quantiles, bucket offsets summed on a small
-   table).  Each point's 2k rank neighbours give an upper bound ``d`` on its
-   k-th neighbour distance.
-3. A projection onto a unit vector never lengthens a distance, so every true
-   neighbour lies within ``d`` along the axis: a band join on the range
-   buckets covering ``[p - d, p + d]`` finds every candidate, and exact
-   distances pick the k nearest (counting repeated rows, and other copies of
-   the point itself at distance 0).
+2. Points are projected onto their first few principal axes and split into
+   balanced cells, one axis per level: each cell of a level is cut at the
+   approximate quantiles of its own points along the next axis (a k-d grid),
+   so every final cell holds about ``POINTS_PER_CELL`` points.
+3. Exact distances to the other points of its own cell give each point an
+   upper bound ``d`` on its k-th neighbour distance.
+4. A projection onto orthonormal axes never lengthens a distance, so every
+   true neighbour lies within ``d`` of the point along every axis: the cells
+   whose slab meets ``[q - d, q + d]`` at every level hold all candidates,
+   and exact distances pick the k nearest (counting repeated rows, and other
+   copies of the point itself at distance 0).
+
+A point whose cell holds fewer than k other rows has no bound and searches
+every cell; balanced cells make that rare.
 
 Synthetic rows are then spread evenly over the minority rows (seeded), each
 taking a seeded neighbour slot and a seeded ``u`` in [0, 1].
@@ -20,16 +25,21 @@ taking a seeded neighbour slot and a seeded ``u`` in [0, 1].
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import PCA, Bucketizer
+from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changecast.config import FEATURES
 
-POINTS_PER_BUCKET = 2_000
+# Target points per grid cell, and the most principal axes the grid uses.
+POINTS_PER_CELL = 48
+GRID_AXES = 3
+# Largest split table (one row per cell of a level) that is broadcast.
+BROADCAST_SPLIT_ROWS = 200_000
 
 
 def _uniform(seed: int, *cols) -> F.Column:
@@ -46,31 +56,27 @@ def _distance(a: str, b: str, dims: int) -> F.Column:
     return F.sqrt(total)
 
 
-def _bucketize(df: DataFrame, splits: list[float], inputs: list[str], outputs: list[str]) -> DataFrame:
-    """Range-bucket ``inputs`` by ``splits`` (binary search); a single range is bucket 0."""
-    if len(splits) < 3:
-        for o in outputs:
-            df = df.withColumn(o, F.lit(0))
-        return df
-    out = Bucketizer(splitsArray=[splits] * len(inputs), inputCols=inputs, outputCols=outputs).transform(df)
-    for o in outputs:
-        out = out.withColumn(o, F.col(o).cast("int"))
-    return out
-
-
-def _axis(points: DataFrame) -> list[float]:
-    """First principal axis of the points (unit length); the first coordinate axis when degenerate."""
+def _axes(points: DataFrame, dims: int, m: int) -> list[list[float]]:
+    """The first ``m`` principal axes of the points (orthonormal); coordinate axes when degenerate."""
     from pyspark.ml.functions import array_to_vector
     vec = points.select(array_to_vector("vec").alias("v"))
     try:
-        pc = PCA(k=1, inputCol="v", outputCol="p").fit(vec).pc.toArray()[:, 0]
-        norm = float((pc ** 2).sum()) ** 0.5
-        if norm > 0 and all(x == x for x in pc):
-            return [float(x) / norm for x in pc]
+        pc = PCA(k=m, inputCol="v", outputCol="p").fit(vec).pc.toArray()
+        axes = [[float(x) for x in pc[:, j]] for j in range(m)]
+        if all(x == x for a in axes for x in a) and all(sum(x * x for x in a) > 0.5 for a in axes):
+            return axes
     except Exception:
         pass
-    n = len(points.first()["vec"])
-    return [1.0] + [0.0] * (n - 1)
+    return [[1.0 if i == j else 0.0 for i in range(dims)] for j in range(m)]
+
+
+def _bucket(splits: str, x: F.Column) -> F.Column:
+    """Index of the slab of ``x`` among sorted ``splits``: the number of splits at or below it."""
+    return F.size(F.filter(F.col(splits), lambda s: s <= x))
+
+
+def _join_small(big: DataFrame, small: DataFrame, on: str, rows: int) -> DataFrame:
+    return big.join(F.broadcast(small) if rows <= BROADCAST_SPLIT_ROWS else small, on)
 
 
 def nearest_slots(points: DataFrame, k: int = 5) -> DataFrame:
@@ -83,53 +89,68 @@ def nearest_slots(points: DataFrame, k: int = 5) -> DataFrame:
     """
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     n_points = points.count()
-    axis = _axis(points)
-    dims = len(axis)
-    proj = F.lit(0.0)
-    for i, a in enumerate(axis):
-        proj = proj + F.col("vec")[i] * F.lit(a)
-    projected = points.withColumn("p", proj)
-    n_buckets = max(1, n_points // POINTS_PER_BUCKET)
-    qs = projected.approxQuantile("p", [i / n_buckets for i in range(1, n_buckets)], 1.0 / (10 * n_buckets)) if n_buckets > 1 else []
-    splits = [float("-inf"), *sorted(set(q for q in qs if q == q)), float("inf")]
-    bucketed = _bucketize(projected, splits, ["p"], ["_b"])
-    counts = bucketed.groupBy("_b").count()
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
-    ranked = bucketed.join(F.broadcast(offsets), "_b").withColumn(
-        "rank", F.col("_off") + F.row_number().over(Window.partitionBy("_b").orderBy("p", "pid")) - 1).drop("_off")
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
-
-    # Upper bound of each point's k-th neighbour distance from its 2k rank neighbours.
-    near = ranked.select("pid", "n", "vec", "rank", F.explode(
-        F.array(*[F.lit(d) for d in range(-k, k + 1) if d != 0])).alias("_d"))
-    near = near.select("pid", "n", "vec", (F.col("rank") + F.col("_d")).alias("rank")).join(
-        ranked.select("rank", F.col("pid").alias("zid"), F.col("n").alias("zn"), F.col("vec").alias("zvec")), "rank")
+    dims = len(points.first()["vec"]) if n_points else 1
+    m = max(1, min(GRID_AXES, dims))
+    axes = _axes(points, dims, m) if n_points > 1 else [[1.0] + [0.0] * (dims - 1)]
+    m = len(axes)
+    per_axis = max(1, math.ceil((n_points / POINTS_PER_CELL) ** (1.0 / m)))
+    grid = points
+    for j, axis in enumerate(axes):
+        proj = F.lit(0.0)
+        for i, a in enumerate(axis):
+            proj = proj + F.col("vec")[i] * F.lit(a)
+        grid = grid.withColumn(f"_q{j}", proj)
+
+    # Balanced cells, one axis per level; keep each level's split table.
+    grid = grid.withColumn("cell", F.lit(0).cast("long"))
+    levels = []
+    cells = 1
+    fractions = [i / per_axis for i in range(1, per_axis)]
+    for j in range(m):
+        if fractions:
+            splits = grid.groupBy("cell").agg(
+                F.array_sort(F.array_distinct(F.percentile_approx(f"_q{j}", fractions, 10_000))).alias("_s"))
+        else:
+            splits = grid.select("cell").distinct().withColumn("_s", F.array().cast("array<double>"))
+        splits = splits.withColumnRenamed("cell", "_pre").persist(StorageLevel.MEMORY_AND_DISK)
+        levels.append((splits, cells))
+        grid = (_join_small(grid.withColumnRenamed("cell", "_pre"), splits, "_pre", cells)
+                .withColumn("cell", F.col("_pre") * per_axis + _bucket("_s", F.col(f"_q{j}")))
+                .drop("_pre", "_s"))
+        cells *= per_axis
+    grid = grid.persist(StorageLevel.MEMORY_AND_DISK)
+    members = grid.select("cell", F.col("pid").alias("zid"), F.col("n").alias("zn"), F.col("vec").alias("zvec"))
+
+    # Upper bound of each point's k-th neighbour distance from its own cell.
     by_dist = Window.partitionBy("pid").orderBy("dist", "zid").rowsBetween(Window.unboundedPreceding, 0)
     self_slots = F.least(F.col("n") - 1, F.lit(k))
     bound = (
-        near.withColumn("dist", _distance("vec", "zvec", dims))
+        grid.select("cell", "pid", "n", "vec").join(members, "cell").where(F.col("zid") != F.col("pid"))
+        .withColumn("dist", _distance("vec", "zvec", dims))
         .withColumn("_cum", F.sum("zn").over(by_dist) + self_slots)
         .groupBy("pid").agg(F.min(F.when(F.col("_cum") >= k, F.col("dist"))).alias("bound"))
     )
-    # A missing bound means the class has fewer than k other rows: every row is a candidate.
-    bounded = ranked.join(bound, "pid", "left").withColumn(
-        "bound", F.when(F.least(F.col("n") - 1, F.lit(k)) >= k, F.lit(0.0))
-        .otherwise(F.coalesce("bound", F.lit(float("inf")))))
-
-    # Band join along the axis, then exact distances.
-    band = _bucketize(bounded.withColumn("_lo", F.col("p") - F.col("bound")).withColumn("_hi", F.col("p") + F.col("bound")),
-                      splits, ["_lo", "_hi"], ["_blo", "_bhi"])
-    band = band.withColumn("_b", F.explode(F.sequence("_blo", "_bhi")))
-    others = ranked.select("_b", F.col("pid").alias("zid"), F.col("n").alias("zn"), F.col("vec").alias("zvec"),
-                           F.col("p").alias("zp"))
+    # Enough copies of the point itself need no search; a missing bound searches every cell.
+    bounded = grid.join(bound, "pid", "left").withColumn(
+        "bound", F.when(self_slots >= k, F.lit(0.0)).otherwise(F.coalesce("bound", F.lit(float("inf")))))
+
+    # Walk down the levels to every cell whose slabs meet the bound, then exact distances.
+    cand = bounded.select("pid", "n", "vec", "bound", *[f"_q{j}" for j in range(m)], F.lit(0).cast("long").alias("_pre"))
+    for j, (splits, rows) in enumerate(levels):
+        q = F.col(f"_q{j}")
+        lo = _bucket("_s", q - F.col("bound"))
+        hi = _bucket("_s", q + F.col("bound"))
+        cand = (_join_small(cand, splits, "_pre", rows)
+                .withColumn("_b", F.explode(F.sequence(lo, hi)))
+                .withColumn("_pre", F.col("_pre") * per_axis + F.col("_b"))
+                .drop("_s", "_b"))
     cand = (
-        band.join(others, "_b")
-        .where((F.col("zid") != F.col("pid")) & (F.abs(F.col("zp") - F.col("p")) <= F.col("bound")))
+        cand.withColumnRenamed("_pre", "cell").join(members, "cell")
+        .where(F.col("zid") != F.col("pid"))
         .withColumn("dist", _distance("vec", "zvec", dims))
         .where(F.col("dist") <= F.col("bound"))
     )
-    need = F.lit(k) - F.least(F.col("n") - 1, F.lit(k))
+    need = F.lit(k) - self_slots
     cum = F.sum("zn").over(by_dist)
     used = (
         cand.withColumn("_before", cum - F.col("zn"))
@@ -138,10 +159,10 @@ def nearest_slots(points: DataFrame, k: int = 5) -> DataFrame:
     )
     picked = used.groupBy("pid").agg(
         F.array_sort(F.collect_list(F.struct("dist", "zid", "_used", "zvec"))).alias("_nb"))
-    slots = ranked.select("pid", "n", "vec").join(picked, "pid", "left").select(
+    slots = grid.select("pid", "n", "vec").join(picked, "pid", "left").select(
         "pid",
         F.concat(
-            F.array_repeat("vec", F.least(F.col("n") - 1, F.lit(k)).cast("int")),
+            F.array_repeat("vec", self_slots.cast("int")),
             F.flatten(F.transform(F.coalesce("_nb", F.array().cast("array<struct<dist:double,zid:bigint,_used:int,zvec:array<double>>>")),
                                   lambda s: F.array_repeat(s["zvec"], s["_used"]))),
         ).alias("slots"),

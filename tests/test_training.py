@@ -119,3 +119,39 @@ def test_grid_search_picks_best_mean_auc(frame):
     result = train_ops.grid_search(frame, "logistic", grid, k=3, seed=1, parallelism=2)
     best = max(result.scores, key=lambda s: s[2])
     assert result.best_params == best[1] and result.best is not None
+
+
+def _brute_slots(vecs, counts, k):
+    """Sorted neighbour distances of each distinct point by brute force, repeated rows counted."""
+    pts = np.array(vecs)
+    out = []
+    for i, x in enumerate(pts):
+        d = [0.0] * min(counts[i] - 1, k)
+        others = sorted((float(np.sqrt(((pts[j] - x) ** 2).sum())), j) for j in range(len(pts)) if j != i)
+        for dist, j in others:
+            d.extend([dist] * counts[j])
+        out.append(d[:k])
+    return out
+
+
+@pytest.mark.parametrize("n,repeat", [(400, 30), (7, 2), (1, 3)])
+def test_nearest_slots_match_brute_force(spark, n, repeat):
+    from changecast.operators.smote import nearest_slots
+    rng = random.Random(n)
+    # Heavy-tailed, tied and repeated points, like change metrics.
+    vecs = [[float(int(rng.paretovariate(1.2))) for _ in range(4)] + [round(rng.gauss(0, 1), 2)] for _ in range(n)]
+    vecs += [vecs[0]] * repeat
+    distinct, counts = [], []
+    for v in vecs:
+        if v in distinct:
+            counts[distinct.index(v)] += 1
+        else:
+            distinct.append(v)
+            counts.append(1)
+    rows = [(i, counts[i], v) for i, v in enumerate(distinct)]
+    points = spark.createDataFrame(rows, "pid bigint, n bigint, vec array<double>")
+    got = {r.pid: r.slots for r in nearest_slots(points, 5).collect()}
+    want = _brute_slots(distinct, counts, 5)
+    for i, v in enumerate(distinct):
+        dists = sorted(float(np.sqrt(((np.array(s) - np.array(v)) ** 2).sum())) for s in got[i])
+        assert np.allclose(dists, want[i], atol=1e-9), (i, dists, want[i])
