@@ -234,3 +234,21 @@ def one_hot_wide(current: DataFrame, repo_vocab: Sequence[str], authors: Sequenc
     kept = F.col("author_login").isin(*authors) if authors else F.lit(False)
     cols.append(F.when(kept, 0).otherwise(1).alias("author_top_other"))
     return current.select("id", *cols)
+
+
+def risk_by_repo_month(current: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per repository and calendar month of creation: pull requests, risky ones and mean risk scores.
+
+    ``scores`` is the output of ``rule_scores``; both inputs hold one row per
+    id, so the join is one-to-one and the aggregate combines map-side.
+    """
+    joined = current.select("id", "repo", F.trunc(F.to_date("created_at"), "month").alias("month")).join(
+        scores.select("id", "is_risky", "risk_score_norm", "risk_score_raw", "risk_reason_count"), "id")
+    return joined.groupBy("repo", "month").agg(
+        F.count(F.lit(1)).alias("n_pull_requests"),
+        F.sum("is_risky").cast("long").alias("n_risky"),
+        F.avg("is_risky").alias("risky_share"),
+        F.avg("risk_score_norm").alias("mean_risk_score"),
+        F.avg("risk_score_raw").alias("mean_raw_score"),
+        F.avg("risk_reason_count").alias("mean_reason_count"),
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changecast.config import FEATURES
@@ -137,3 +137,31 @@ def request_counts(results: DataFrame, keep: Sequence[str] = ("request_id", "rec
     return results.groupBy(*keep).agg(
         F.count("*").alias("n_items"), F.sum("prediction").cast("long").alias("n_positive"),
     )
+
+
+def arrival_delays(requests: DataFrame) -> DataFrame:
+    """Per client and hour of arrival: request rows, resent rows and arrival delay in whole seconds.
+
+    A row is resent when an earlier row (by ``received_at``) carries the same
+    ``request_id``; the rows of one id are few, so numbering them is a small
+    window per id.  The client name is trimmed and lower-cased.  Delay
+    quantiles are exact over whole seconds, so each group's buffer holds one
+    entry per distinct second, not per row.
+    """
+    per_id = Window.partitionBy("request_id").orderBy("received_at", "sent_at")
+    delay = F.floor((F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000))
+    rows = requests.select(
+        F.lower(F.trim("client")).alias("client"),
+        F.date_trunc("hour", "received_at").alias("hour"),
+        delay.alias("delay_s"),
+        (F.row_number().over(per_id) > 1).alias("resent"),
+    )
+    return rows.groupBy("client", "hour").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if("resent").alias("n_resent"),
+        F.avg("delay_s").alias("mean_delay_s"),
+        F.percentile("delay_s", 0.5).alias("median_delay_s"),
+        F.percentile("delay_s", 0.95).alias("p95_delay_s"),
+        F.max("delay_s").alias("max_delay_s"),
+        F.count_if(F.col("delay_s") >= 60).alias("n_late"),
+    )

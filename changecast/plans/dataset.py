@@ -105,6 +105,11 @@ def approx_window_authors(spark: SparkSession, base_dir: str, cfg: PanelConfig =
     return panel_ops.approx_window_authors(events, panel_ops.repo_spans(commits), cfg)
 
 
+def repo_change_hotspots(spark: SparkSession, base_dir: str, top: int = 10, cfg: PanelConfig = PanelConfig()) -> DataFrame:
+    """Per repository, the files that keep changing window after window in the built panel."""
+    return panel_ops.change_hotspots(panel_frame(spark, base_dir, cfg), top, cfg)
+
+
 def read_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """History read failures found in the inputs, as (repo, failed_at).
 
@@ -230,3 +235,25 @@ FROM (""" + REPO_WINDOWS_SQL + r""") w LEFT JOIN (""" + CHANGE_PANEL_SQL + r""")
   ON w.repo = p.repo AND w.window_start = p.window_start
 GROUP BY w.repo, w.window_start, w.window_end
 """
+
+HOTSPOTS_SQL = r"""
+WITH p AS (SELECT *, epoch_us(window_start) // 2592000000000 AS idx FROM (""" + CHANGE_PANEL_SQL + r""")),
+runs AS (
+  SELECT repo, file, idx - row_number() OVER (PARTITION BY repo, file ORDER BY idx) AS run,
+         changes_count, will_change
+  FROM p
+),
+by_run AS (
+  SELECT repo, file, run, count(*) AS len, sum(changes_count) AS changes, sum(will_change) AS positive
+  FROM runs GROUP BY repo, file, run
+),
+files AS (
+  SELECT repo, file, sum(len)::BIGINT AS n_windows, max(len)::BIGINT AS longest_run,
+         sum(changes)::BIGINT AS total_changes, sum(positive) / sum(len) AS change_rate
+  FROM by_run GROUP BY repo, file
+)
+SELECT repo, rnk::INT AS rank, file, n_windows, longest_run, total_changes, change_rate
+FROM (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY longest_run DESC, change_rate DESC,
+                                   total_changes DESC, file) AS rnk FROM files)
+WHERE rnk <= 10
+"""

@@ -118,6 +118,14 @@ def pr_rule_scores(spark: SparkSession, base_dir: str, cfg: PullRequestConfig =
     return pr_ops.rule_scores(current, files, pr_ops.discussion_features(current, cfg.intense_at), cfg)
 
 
+def pr_risk_by_repo(spark: SparkSession, base_dir: str, cfg: PullRequestConfig = PullRequestConfig()) -> DataFrame:
+    """Per repository and month: how many pull requests the rules call risky, and their mean scores."""
+    current = current_pull_requests(spark, base_dir)
+    files = pr_ops.file_features(current, read_table(spark, base_dir, "pr_files"), cfg)
+    scores = pr_ops.rule_scores(current, files, pr_ops.discussion_features(current, cfg.intense_at), cfg)
+    return pr_ops.risk_by_repo_month(current, scores)
+
+
 def repo_vocabulary(current: DataFrame, cfg: PullRequestConfig) -> list[str]:
     return list(cfg.repo_vocab) if cfg.repo_vocab is not None else pr_ops.top_values(current, "repo", cfg.top_repos)
 

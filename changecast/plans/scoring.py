@@ -68,3 +68,29 @@ def score_with_champion(spark: SparkSession, base_dir: str, model_path: str) ->
     items, _ = parsed_requests(spark, base_dir)
     scored = score_ops.score_items(score_ops.align_features(items, model.features), model)
     return scored.selectExpr("*", f"'{model.kind}' AS model_kind", f"'{model.score_kind}' AS score_kind")
+
+
+def request_arrival_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client and hour: how many requests arrived, how many were resent and how late they came.
+
+    Reads every row of ``score_requests``, valid bodies or not: a resend or
+    a late arrival is a property of the transport, not of the body.
+    """
+    return score_ops.arrival_delays(read_table(spark, base_dir, "score_requests"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the arrival report returns.  Tests compare the job with it.
+REQUEST_ARRIVAL_DELAY_SQL = r"""
+WITH r AS (
+  SELECT lower(trim(client)) AS client, date_trunc('hour', received_at) AS hour,
+         floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000000)::BIGINT AS delay_s,
+         row_number() OVER (PARTITION BY request_id ORDER BY received_at, sent_at) > 1 AS resent
+  FROM score_requests
+)
+SELECT client, hour, count(*)::BIGINT AS n_requests, count(*) FILTER (resent)::BIGINT AS n_resent,
+       avg(delay_s) AS mean_delay_s, quantile_cont(delay_s, 0.5) AS median_delay_s,
+       quantile_cont(delay_s, 0.95) AS p95_delay_s, max(delay_s) AS max_delay_s,
+       count(*) FILTER (delay_s >= 60)::BIGINT AS n_late
+FROM r GROUP BY client, hour
+"""

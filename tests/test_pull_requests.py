@@ -110,3 +110,20 @@ def test_upsert_stream_equals_batch(spark, sf_small):
     streamed = run_upsert_stream(spark, source, table, max_files_per_trigger=1)
     batch = pr.current_pull_requests(spark, sf_small)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_risk_by_repo_month_equals_a_plain_reading(spark, odd_dir):
+    got = {(r.repo, r.month): r for r in pr.pr_risk_by_repo(spark, odd_dir).collect()}
+    current = {r.id: r for r in pr.current_pull_requests(spark, odd_dir).select("id", "repo", "created_at").collect()}
+    groups = {}
+    for s in pr.pr_rule_scores(spark, odd_dir).collect():
+        c = current[s.id]
+        key = (c.repo, c.created_at.date().replace(day=1))
+        groups.setdefault(key, []).append(s)
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        r = got[key]
+        assert r.n_pull_requests == len(rows) and r.n_risky == sum(s.is_risky for s in rows)
+        assert r.risky_share == pytest.approx(sum(s.is_risky for s in rows) / len(rows))
+        assert r.mean_risk_score == pytest.approx(sum(s.risk_score_norm for s in rows) / len(rows))
+        assert r.mean_reason_count == pytest.approx(sum(s.risk_reason_count for s in rows) / len(rows))

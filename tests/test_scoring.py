@@ -151,3 +151,10 @@ def test_stream_scoring_resumes_and_equals_batch(spark, sf_small, made_up_model)
     keys = ["request_id", "received_at", "item_index", "score", "prediction"]
     assert again.count() == batch.count()
     assert again.select(*keys).exceptAll(batch.select(*keys)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_arrival_delay_matches_sql(spark, request, folder):
+    from compare import assert_same
+    base = request.getfixturevalue(folder)
+    assert_same(scoring.request_arrival_delay(spark, base), base, scoring.REQUEST_ARRIVAL_DELAY_SQL)
