@@ -26,6 +26,16 @@ SESSION_CONF = {
 }
 
 
+# State store of stateful streams: RocksDB keeps state on executor disk rather
+# than the JVM heap, and changelog checkpoints upload only each batch's changes
+# to the checkpoint folder.
+DISK_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "changecast", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
@@ -76,3 +86,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder, unique to this call, under the shared checkpoint folder."""
     root = checkpoint_dir(spark)
     return os.path.join(root, "changecast", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep the state of streams started from now on in RocksDB, unless the session names its own store.
+
+    A restarted query keeps the store its checkpoint was written with.
+    """
+    for key, value in DISK_STATE_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
