@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changecast.config import PullRequestConfig
+from changecast.plans.joins import join_bounded
 
 CURRENT_COLUMNS = [
     "id", "repo", "number", "state", "title", "body", "draft", "merged", "author_association", "author_login",
@@ -82,7 +83,7 @@ def size_features(current: DataFrame) -> DataFrame:
     total = F.col("additions") + F.col("deletions")
     sized = current.select("id", "repo", "additions", "deletions", "changed_files", total.alias("total_lines_changed"))
     means = sized.groupBy("repo").agg(F.avg("total_lines_changed").alias("_repo_mean"))
-    return sized.join(means, "repo", "left").select(
+    return join_bounded(sized, means, "repo", "left").select(
         "id", F.col("total_lines_changed").cast("long").alias("total_lines_changed"),
         _ratio(F.col("total_lines_changed"), F.col("changed_files")).alias("lines_per_file"),
         (F.col("additions") - F.col("deletions")).cast("long").alias("net_lines"),

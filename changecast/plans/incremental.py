@@ -24,20 +24,21 @@ from pyspark.sql import types as T
 from changecast.config import PanelConfig
 from changecast.operators import commits as commit_ops
 from changecast.operators import panel as panel_ops
+from changecast.plans.joins import join_bounded
 from changecast.plans.pull_requests import latest_version, version_path
 from changecast.sources.schemas import TABLES
 from changecast.sources.tables import write_table
 
 
 def _store_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    rows = df.withColumn("batch", F.lit(int(batch_id))).repartition("repo").sortWithinPartitions("repo")
+    rows = df.withColumn("batch", F.lit(int(batch_id))).sortWithinPartitions("repo")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
 def _received(spark: SparkSession, path: str, name: str, batch_id: int, repos: DataFrame) -> DataFrame:
     schema = T.StructType([*TABLES[name].fields, T.StructField("batch", T.IntegerType())])
     rows = spark.read.schema(schema).parquet(path)
-    return rows.where(F.col("batch") <= batch_id).drop("batch").join(repos, "repo", "left_semi")
+    return join_bounded(rows.where(F.col("batch") <= batch_id).drop("batch"), repos, "repo", "left_semi")
 
 
 def refresh_panel(spark: SparkSession, store_dir: str, commits: DataFrame, changes: DataFrame, batch_id: int,
@@ -62,7 +63,7 @@ def refresh_panel(spark: SparkSession, store_dir: str, commits: DataFrame, chang
 
     prev = latest_version(spark, panel_root, below=batch_id)
     if prev is not None:
-        kept = spark.read.parquet(version_path(panel_root, prev)).join(touched, "repo", "left_anti")
+        kept = join_bounded(spark.read.parquet(version_path(panel_root, prev)), touched, "repo", "left_anti")
         rebuilt = kept.unionByName(rebuilt.select(*kept.columns))
     target = version_path(panel_root, batch_id)
     write_table(rebuilt, target, mode="overwrite")

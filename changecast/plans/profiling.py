@@ -120,7 +120,7 @@ def dataset_profile_report(spark: SparkSession, base_dir: str, out_dir: str | No
     index = []
     for name, table in tables.items():
         path = os.path.join(out, name)
-        write_table(table.coalesce(1), path)
+        write_table(table.repartition(1), path)
         index.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(index, "table string, path string, n_rows bigint")
 
