@@ -91,3 +91,43 @@ def change_events(raw_changes: DataFrame, commits: DataFrame,
         F.lit("unknown commit").alias("reason"),
     )
     return events, quarantine
+
+
+def author_activity(raw_commits: DataFrame, events: DataFrame) -> DataFrame:
+    """Per repository and calendar month of commit time: commits, merges, active and new authors, churn.
+
+    An author is the trimmed, lower-cased e-mail address, which survives the
+    spelling changes of names.  A new author makes their first commit of the
+    repository in that month.  Line counts and distinct files come from the
+    change ``events`` of the month's commits, all file kinds included.  Every
+    aggregate is keyed by (repo, month) or finer, so a hot repository is
+    spread over its months and pre-aggregated before each shuffle.
+    """
+    commits = (
+        raw_commits.select("commit_hash", "repo", "committed_at_text", "author_email", "parent_count")
+        .dropDuplicates(["commit_hash"])
+        .select("repo", parse_iso_utc("committed_at_text").alias("committed_at"),
+                F.lower(F.trim("author_email")).alias("author_id"),
+                (F.coalesce(F.col("parent_count"), F.lit(0)) >= 2).alias("is_merge"))
+        .where(F.col("committed_at").isNotNull())
+        .withColumn("month", F.trunc(F.to_date("committed_at"), "month"))
+    )
+    monthly = commits.groupBy("repo", "month").agg(
+        F.count(F.lit(1)).alias("n_commits"),
+        F.count_if("is_merge").alias("n_merges"),
+        F.count_distinct("author_id").alias("n_authors"),
+    )
+    first = commits.where(F.col("author_id").isNotNull()).groupBy("repo", "author_id").agg(F.min("month").alias("month"))
+    new = first.groupBy("repo", "month").agg(F.count(F.lit(1)).alias("n_new_authors"))
+    lines = events.withColumn("month", F.trunc(F.to_date("committed_at"), "month")).groupBy("repo", "month").agg(
+        F.sum("added_lines").alias("lines_added"),
+        F.sum("deleted_lines").alias("lines_removed"),
+        F.count_distinct("file").alias("n_files"),
+    )
+    return monthly.join(new, ["repo", "month"], "left").join(lines, ["repo", "month"], "left").select(
+        "repo", "month", F.col("n_commits").cast("long"), F.col("n_merges").cast("long"),
+        F.col("n_authors").cast("long"), F.coalesce("n_new_authors", F.lit(0)).cast("long").alias("n_new_authors"),
+        F.coalesce("lines_added", F.lit(0)).cast("long").alias("lines_added"),
+        F.coalesce("lines_removed", F.lit(0)).cast("long").alias("lines_removed"),
+        F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files"),
+    )

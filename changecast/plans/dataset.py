@@ -105,6 +105,12 @@ def approx_window_authors(spark: SparkSession, base_dir: str, cfg: PanelConfig =
     return panel_ops.approx_window_authors(events, panel_ops.repo_spans(commits), cfg)
 
 
+def repo_author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repository and month: commits, merges, active and new authors, lines changed and files touched."""
+    events, _ = load_events(spark, base_dir)
+    return commit_ops.author_activity(read_table(spark, base_dir, "git_commits"), events)
+
+
 def repo_change_hotspots(spark: SparkSession, base_dir: str, top: int = 10, cfg: PanelConfig = PanelConfig()) -> DataFrame:
     """Per repository, the files that keep changing window after window in the built panel."""
     return panel_ops.change_hotspots(panel_frame(spark, base_dir, cfg), top, cfg)
@@ -257,3 +263,33 @@ FROM (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY longest_run DESC,
                                    total_changes DESC, file) AS rnk FROM files)
 WHERE rnk <= 10
 """
+
+AUTHOR_ACTIVITY_SQL = r"""
+WITH c AS (
+  SELECT repo, lower(trim(author_email)) AS author_id, coalesce(parent_count, 0) >= 2 AS is_merge,
+         date_trunc('month', try_cast(committed_at_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC')::DATE AS month
+  FROM (SELECT DISTINCT commit_hash, repo, committed_at_text, author_email, parent_count FROM git_commits)
+  WHERE regexp_matches(committed_at_text, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)$')
+    AND try_cast(committed_at_text AS TIMESTAMPTZ) IS NOT NULL
+),
+monthly AS (
+  SELECT repo, month, count(*)::BIGINT AS n_commits, count(*) FILTER (is_merge)::BIGINT AS n_merges,
+         count(DISTINCT author_id)::BIGINT AS n_authors
+  FROM c GROUP BY repo, month
+),
+new AS (
+  SELECT repo, month, count(*)::BIGINT AS n_new_authors
+  FROM (SELECT repo, author_id, min(month) AS month FROM c WHERE author_id IS NOT NULL GROUP BY repo, author_id)
+  GROUP BY repo, month
+),
+lines AS (
+  SELECT repo, date_trunc('month', committed_at AT TIME ZONE 'UTC')::DATE AS month,
+         sum(added_lines)::BIGINT AS lines_added, sum(deleted_lines)::BIGINT AS lines_removed,
+         count(DISTINCT file)::BIGINT AS n_files
+  FROM (""" + CHANGE_EVENTS_SQL + r""") GROUP BY 1, 2
+)
+SELECT m.repo, m.month, m.n_commits, m.n_merges, m.n_authors, coalesce(n.n_new_authors, 0)::BIGINT AS n_new_authors,
+       coalesce(l.lines_added, 0)::BIGINT AS lines_added, coalesce(l.lines_removed, 0)::BIGINT AS lines_removed,
+       coalesce(l.n_files, 0)::BIGINT AS n_files
+FROM monthly m LEFT JOIN new n USING (repo, month) LEFT JOIN lines l USING (repo, month)
+"""
