@@ -253,3 +253,29 @@ def risk_by_repo_month(current: DataFrame, scores: DataFrame) -> DataFrame:
         F.avg("risk_score_raw").alias("mean_raw_score"),
         F.avg("risk_reason_count").alias("mean_reason_count"),
     )
+
+
+def merge_turnaround(current: DataFrame) -> DataFrame:
+    """Per repository and month of creation: how many current pull requests merge or close, and how fast.
+
+    Times to merge and to close are whole hours after creation; their
+    quantiles are exact, and each group's buffer holds one entry per distinct
+    hour.  Pull requests still open count only as open.
+    """
+    hours = lambda c: F.floor((F.unix_micros(c) - F.unix_micros("created_at")) / F.lit(3_600_000_000))
+    rows = current.select(
+        "repo", F.trunc(F.to_date("created_at"), "month").alias("month"), "draft",
+        F.col("merged_at").isNotNull().alias("_merged"), F.col("closed_at").isNull().alias("_open"),
+        hours("merged_at").alias("_to_merge"), hours("closed_at").alias("_to_close"),
+    )
+    return rows.groupBy("repo", "month").agg(
+        F.count(F.lit(1)).alias("n_pull_requests"),
+        F.count_if("_merged").alias("n_merged"),
+        F.count_if(~F.col("_merged") & ~F.col("_open")).alias("n_closed_unmerged"),
+        F.count_if("_open").alias("n_open"),
+        F.count_if("draft").alias("n_draft"),
+        (F.count_if("_merged") / F.count(F.lit(1))).alias("merge_rate"),
+        F.percentile("_to_merge", 0.5).alias("median_hours_to_merge"),
+        F.percentile("_to_merge", 0.9).alias("p90_hours_to_merge"),
+        F.percentile("_to_close", 0.5).alias("median_hours_to_close"),
+    )

@@ -126,6 +126,11 @@ def pr_risk_by_repo(spark: SparkSession, base_dir: str, cfg: PullRequestConfig =
     return pr_ops.risk_by_repo_month(current, scores)
 
 
+def pr_merge_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repository and month: merged, closed and open pull requests and hours to merge and to close."""
+    return pr_ops.merge_turnaround(current_pull_requests(spark, base_dir))
+
+
 def repo_vocabulary(current: DataFrame, cfg: PullRequestConfig) -> list[str]:
     return list(cfg.repo_vocab) if cfg.repo_vocab is not None else pr_ops.top_values(current, "repo", cfg.top_repos)
 
@@ -240,3 +245,21 @@ SELECT id, CASE WHEN author_login IN (SELECT author_login FROM top) THEN author_
        AS author_category
 FROM c
 """
+
+MERGE_TURNAROUND_SQL = r"""
+WITH c AS (""" + CURRENT_PULL_REQUESTS_SQL + r"""),
+r AS (
+  SELECT repo, date_trunc('month', created_at AT TIME ZONE 'UTC')::DATE AS month, draft,
+         merged_at IS NOT NULL AS merged_, closed_at IS NULL AS open_,
+         floor((epoch_us(merged_at) - epoch_us(created_at)) / 3600000000) AS to_merge,
+         floor((epoch_us(closed_at) - epoch_us(created_at)) / 3600000000) AS to_close
+  FROM c
+)
+SELECT repo, month, count(*)::BIGINT AS n_pull_requests, count(*) FILTER (merged_)::BIGINT AS n_merged,
+       count(*) FILTER (NOT merged_ AND NOT open_)::BIGINT AS n_closed_unmerged,
+       count(*) FILTER (open_)::BIGINT AS n_open, count(*) FILTER (draft)::BIGINT AS n_draft,
+       count(*) FILTER (merged_) / count(*) AS merge_rate,
+       quantile_cont(to_merge, 0.5) AS median_hours_to_merge, quantile_cont(to_merge, 0.9) AS p90_hours_to_merge,
+       quantile_cont(to_close, 0.5) AS median_hours_to_close
+FROM r GROUP BY repo, month
+"""

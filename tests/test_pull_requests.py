@@ -19,6 +19,7 @@ CASES = [
     ("pr_size_features", pr.pr_size_features, pr.PR_SIZE_FEATURES_SQL),
     ("pr_discussion_features", pr.pr_discussion_features, pr.PR_DISCUSSION_FEATURES_SQL),
     ("encode_pr_authors", pr.encode_pr_authors, pr.ENCODE_PR_AUTHORS_SQL),
+    ("pr_merge_turnaround", pr.pr_merge_turnaround, pr.MERGE_TURNAROUND_SQL),
 ]
 
 
