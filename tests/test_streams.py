@@ -54,3 +54,23 @@ def test_incremental_refresh_equals_full_build(spark, sf_small):
     full = dataset.build_change_panel(spark, sf_small)
     assert panel.count() == full.count()
     assert panel.exceptAll(full).count() == 0
+
+
+def test_arrival_windows_after_a_restart_equal_sql(spark, odd_dir):
+    from changecast.streaming.arrivals import ARRIVAL_WINDOWS_SQL, run_arrival_stream
+    from compare import assert_same
+    source = os.path.join(tempfile.mkdtemp(prefix="changecast-arrivals-source-"), "score_requests.parquet")
+    rows = spark.read.parquet(os.path.join(odd_dir, "score_requests.parquet"))
+    bounds = rows.select(F.percentile(F.unix_micros("received_at"), [0.25, 0.5, 0.75])).first()[0]
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges, edges[1:]):
+        part = rows
+        if lo is not None:
+            part = part.where(F.unix_micros("received_at") > lo)
+        if hi is not None:
+            part = part.where(F.unix_micros("received_at") <= hi)
+        part.coalesce(1).write.mode("append").parquet(source)
+    out = tempfile.mkdtemp(prefix="changecast-arrivals-")
+    run_arrival_stream(spark, os.path.dirname(source), out, max_files_per_trigger=2)
+    streamed = run_arrival_stream(spark, os.path.dirname(source), out, max_files_per_trigger=2)
+    assert_same(streamed, odd_dir, ARRIVAL_WINDOWS_SQL)
