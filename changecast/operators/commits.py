@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changecast.config import CODE_EXTENSIONS
@@ -131,3 +131,26 @@ def author_activity(raw_commits: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce("lines_removed", F.lit(0)).cast("long").alias("lines_removed"),
         F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files"),
     )
+
+
+def file_ownership(events: DataFrame) -> DataFrame:
+    """Per repository and code file: changes, authors, the top author's share and the authors covering half.
+
+    ``authors_for_half`` is the fewest authors, taken by most changes first,
+    whose changes make up at least half of the file's.  Changes are first
+    counted per (repo, file, author) with map-side combining, so the window
+    that accumulates them holds one row per author of a file, however many
+    changes a hot file has.
+    """
+    per_author = events.where(F.col("is_code")).groupBy("repo", "file", "author").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("repo", "file").orderBy(F.col("n").desc(), F.col("author").asc())
+    whole = Window.partitionBy("repo", "file")
+    ranked = (per_author.withColumn("_rank", F.row_number().over(order))
+              .withColumn("_cum", F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_total", F.sum("n").over(whole)))
+    return ranked.groupBy("repo", "file").agg(
+        F.first("_total").cast("long").alias("n_changes"),
+        F.count(F.lit(1)).cast("long").alias("n_authors"),
+        (F.max("n") / F.first("_total")).alias("top_author_share"),
+        F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("_rank"))).cast("long").alias("authors_for_half"),
+    )

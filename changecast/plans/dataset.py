@@ -111,6 +111,12 @@ def repo_author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return commit_ops.author_activity(read_table(spark, base_dir, "git_commits"), events)
 
 
+def file_ownership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repository and code file: how concentrated its changes are among its authors."""
+    events, _ = load_events(spark, base_dir)
+    return commit_ops.file_ownership(events)
+
+
 def repo_change_hotspots(spark: SparkSession, base_dir: str, top: int = 10, cfg: PanelConfig = PanelConfig()) -> DataFrame:
     """Per repository, the files that keep changing window after window in the built panel."""
     return panel_ops.change_hotspots(panel_frame(spark, base_dir, cfg), top, cfg)
@@ -293,3 +299,20 @@ SELECT m.repo, m.month, m.n_commits, m.n_merges, m.n_authors, coalesce(n.n_new_a
        coalesce(l.n_files, 0)::BIGINT AS n_files
 FROM monthly m LEFT JOIN new n USING (repo, month) LEFT JOIN lines l USING (repo, month)
 """
+
+FILE_OWNERSHIP_SQL = r"""
+WITH a AS (
+  SELECT repo, file, author, count(*) AS n
+  FROM (""" + CHANGE_EVENTS_SQL + r""") WHERE is_code GROUP BY repo, file, author
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY repo, file ORDER BY n DESC, author) AS rnk,
+         sum(n) OVER (PARTITION BY repo, file ORDER BY n DESC, author ROWS UNBOUNDED PRECEDING) AS cum,
+         sum(n) OVER (PARTITION BY repo, file) AS total
+  FROM a
+)
+SELECT repo, file, any_value(total)::BIGINT AS n_changes, count(*)::BIGINT AS n_authors,
+       max(n) / any_value(total) AS top_author_share,
+       min(rnk) FILTER (cum * 2 >= total)::BIGINT AS authors_for_half
+FROM r GROUP BY repo, file
+"""
