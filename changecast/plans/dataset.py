@@ -117,6 +117,11 @@ def file_ownership(spark: SparkSession, base_dir: str) -> DataFrame:
     return commit_ops.file_ownership(events)
 
 
+def panel_label_drift(spark: SparkSession, base_dir: str, cfg: PanelConfig = PanelConfig()) -> DataFrame:
+    """Per repository and window: how far the built panel's label rate moves from the repository's and from the last window."""
+    return panel_ops.label_drift(panel_frame(spark, base_dir, cfg))
+
+
 def repo_change_hotspots(spark: SparkSession, base_dir: str, top: int = 10, cfg: PanelConfig = PanelConfig()) -> DataFrame:
     """Per repository, the files that keep changing window after window in the built panel."""
     return panel_ops.change_hotspots(panel_frame(spark, base_dir, cfg), top, cfg)
@@ -316,3 +321,18 @@ SELECT repo, file, any_value(total)::BIGINT AS n_changes, count(*)::BIGINT AS n_
        min(rnk) FILTER (cum * 2 >= total)::BIGINT AS authors_for_half
 FROM r GROUP BY repo, file
 """
+
+LABEL_DRIFT_SQL = r"""
+WITH w AS (
+  SELECT repo, window_start, count(*)::BIGINT AS n_files, count(*) FILTER (will_change = 1)::BIGINT AS n_positive
+  FROM (""" + CHANGE_PANEL_SQL + r""") GROUP BY repo, window_start
+),
+r AS (
+  SELECT *, n_positive / n_files AS label_rate,
+         sum(n_positive) OVER (PARTITION BY repo) / sum(n_files) OVER (PARTITION BY repo) AS repo_label_rate
+  FROM w
+)
+SELECT repo, window_start, n_files, n_positive, label_rate, repo_label_rate, label_rate - repo_label_rate AS rate_vs_repo,
+       label_rate - lag(label_rate) OVER (PARTITION BY repo ORDER BY window_start) AS rate_change
+FROM r
+"""

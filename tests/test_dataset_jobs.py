@@ -18,6 +18,7 @@ DATASET_CASES = [
     ("repo_change_hotspots", dataset.repo_change_hotspots, dataset.HOTSPOTS_SQL),
     ("repo_author_activity", dataset.repo_author_activity, dataset.AUTHOR_ACTIVITY_SQL),
     ("file_ownership", dataset.file_ownership, dataset.FILE_OWNERSHIP_SQL),
+    ("panel_label_drift", dataset.panel_label_drift, dataset.LABEL_DRIFT_SQL),
     ("read_commit_cache", cache.read_commit_cache, cache.READ_COMMIT_CACHE_SQL),
     ("refresh_commit_cache", cache.refresh_commit_cache, cache.REFRESH_COMMIT_CACHE_SQL),
 ]
