@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -21,20 +22,25 @@ MAGIC = b"RPAIR001"
 HASH_BITS = 18
 
 
-def _pair_buckets(symbols: np.ndarray) -> np.ndarray:
-    left, right = symbols[:-1], symbols[1:]
-    return ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - HASH_BITS)
-
+def _common_pairs(symbols: np.ndarray, inside: np.ndarray, most: int, least: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the most frequent pairs start, and the number of each one's pair.
 
-def _frequent_pairs(symbols: np.ndarray, inside: np.ndarray, most: int, least: int) -> np.ndarray:
-    """The most frequent neighbouring pairs as left << 32 | right, sorted; buckets of a hash narrow the count."""
-    buckets = _pair_buckets(symbols)
-    counts = np.bincount(buckets[inside], minlength=1 << HASH_BITS)
-    floor = max(least, int(np.partition(counts, -most)[-most]))
-    at = np.flatnonzero((counts >= floor)[buckets] & inside)
-    keys, times = np.unique(symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1], return_counts=True)
-    keys, times = keys[times >= floor], times[times >= floor]
-    return np.sort(keys[np.argsort(-times, kind="stable")[:most]])
+    Pairs are counted in buckets of a hash.  Each bucket counts one of its pairs; the salt changes with every round, so
+    that a frequent pair which shared its bucket is found in the next.
+    """
+    left, right = symbols[:-1], symbols[1:]
+    buckets = ((left * np.uint32(0x9E3779B1 + 2 * salt)) ^ (right * np.uint32(0x85EBCA77 + 2 * salt))) >> np.uint32(32 - HASH_BITS)
+    counted = np.zeros((2, 1 << HASH_BITS), dtype=np.uint32)
+    counted[0, buckets], counted[1, buckets] = left, right
+    same = (counted[0][buckets] == left) & (counted[1][buckets] == right) & inside
+    counts = np.bincount(buckets[same], minlength=1 << HASH_BITS)
+    chosen = np.flatnonzero(counts >= least)
+    chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:most]]
+    number = np.full(1 << HASH_BITS, -1, dtype=np.int32)
+    number[chosen] = np.arange(len(chosen))
+    numbers = number[buckets]
+    at = np.flatnonzero(same & (numbers >= 0))
+    return at, numbers[at]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 5, rules_a_round: int = 2048,
@@ -46,49 +52,48 @@ def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 5, rules_a_round:
     """
     symbols, first = ids.astype(np.uint32), int(ids.max(initial=0)) + 1
     last = np.zeros(len(ids), dtype=bool)
-    last[ends[np.diff(ends, prepend=0) > 0] - 1] = True
-    rules: list[np.ndarray] = []
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        chosen = _frequent_pairs(symbols, ~last[:-1], rules_a_round, least)
-        if not len(chosen):
+    full = np.diff(ends, prepend=0) > 0
+    last[ends[full] - 1] = True
+    rules = np.zeros((0, 2), dtype=np.uint32)
+    for salt in range(rounds):
+        at, rule = _common_pairs(symbols, ~last[:-1], rules_a_round, least, salt) if len(symbols) > 1 else (np.zeros(0, int),) * 2
+        if not len(at):
             break
-        known = np.zeros(1 << HASH_BITS, dtype=bool)
-        known[_pair_buckets(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32).ravel())[::2]] = True
-        at = np.flatnonzero(known[_pair_buckets(symbols)] & ~last[:-1])
-        keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-        rule = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
-        hit = chosen[rule] == keys
-        at, rule = at[hit], rule[hit]
+        new = np.zeros((rule.max() + 1, 2), dtype=np.uint32)
+        new[rule, 0], new[rule, 1] = symbols[at], symbols[at + 1]
         # of pairs that overlap in a row, every second one is replaced
         opens = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        offset = np.arange(len(at)) - np.repeat(opens, np.diff(opens, append=len(at)))
-        at, rule = at[offset % 2 == 0], rule[offset % 2 == 0]
-        symbols[at] = first + sum(map(len, rules)) + rule
+        if len(opens) < len(at):
+            taken = (np.arange(len(at)) - np.repeat(opens, np.diff(opens, append=len(at)))) % 2 == 0
+            at, rule = at[taken], rule[taken]
+        symbols[at] = first + len(rules) + rule
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
-        rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
-    full = np.diff(ends, prepend=0) > 0
+        symbols, last, rules = symbols[keep], last[keep], np.concatenate([rules, new])
     symbol_ends = np.zeros(len(ends), dtype=np.int64)
     symbol_ends[full] = np.flatnonzero(last) + 1
-    return symbols, np.maximum.accumulate(symbol_ends), np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32), first
+    return symbols, np.maximum.accumulate(symbol_ends), rules, first
+
 
+class Expansions:
+    """What every symbol stands for, side by side in one array."""
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
-    """The ids that symbols stand for; each pass opens the newest symbols left."""
-    symbols = symbols.astype(np.uint32)
-    while len(rules) and len(symbols) and symbols.max() >= first:
-        pairs = symbols >= first
-        at = np.arange(len(symbols)) + np.cumsum(pairs) - pairs
-        out = np.empty(len(symbols) + int(pairs.sum()), dtype=np.uint32)
-        out[at] = symbols
-        opened = rules[symbols[pairs] - first]
-        out[at[pairs]], out[at[pairs] + 1] = opened[:, 0], opened[:, 1]
-        symbols = out
-    return symbols
+    def __init__(self, rules: np.ndarray, lengths: np.ndarray, first: int):
+        self.lengths = np.concatenate([np.ones(first, np.int32), lengths.astype(np.int32)])
+        self.starts = (np.cumsum(self.lengths) - self.lengths).astype(np.int32)
+        self.ids = np.empty(int(self.lengths.sum()), dtype=np.uint32)
+        self.ids[:first] = np.arange(first)
+        starts, sizes, at = self.starts.tolist(), self.lengths.tolist(), first
+        for pair in rules.tolist():
+            for part in pair:
+                self.ids[at:at + sizes[part]] = self.ids[starts[part]:starts[part] + sizes[part]]
+                at += sizes[part]
+
+    def expand(self, symbols: np.ndarray) -> np.ndarray:
+        lengths = self.lengths[symbols]
+        begin = np.cumsum(lengths) - lengths
+        return self.ids[np.repeat(self.starts[symbols] - begin, lengths) + np.arange(lengths.sum())]
 
 
 def pack_shard(doc_ids: Sequence[int | None], documents: Sequence[bytes]) -> list[bytes]:
@@ -120,6 +125,10 @@ class Shard:
     symbols: np.ndarray
     first: int
 
+    @cached_property
+    def expansions(self) -> Expansions:
+        return Expansions(self.rules, self.lengths, self.first)
+
     @classmethod
     def open(cls, data: bytes) -> Shard:
         if data[:8] != MAGIC:
@@ -136,7 +145,7 @@ class Shard:
 
     def ids(self) -> np.ndarray:
         """All ids of the shard in order."""
-        return expand(self.symbols, self.rules, self.first)
+        return self.expansions.expand(self.symbols)
 
     def document(self, number: int, start: int = 0, stop: int | None = None) -> np.ndarray:
         """Ids ``start`` to ``stop`` of one document; only the symbols that cover them are expanded."""
@@ -148,4 +157,4 @@ class Shard:
         stop = int(reach[-1]) if stop is None and len(reach) else stop or 0
         a, b = np.searchsorted(reach, start, "right"), np.searchsorted(reach, stop, "left") + 1
         skipped = int(reach[a - 1]) if a else 0
-        return expand(part[a:b], self.rules, self.first)[start - skipped:stop - skipped]
+        return self.expansions.expand(part[a:b])[start - skipped:stop - skipped]

@@ -31,6 +31,7 @@ class TextEncoder:
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE_MARK)]] = True
         self.words: dict[str, bytes | None] = {}
+        self.stops = {mark: self._whole(mark) for mark in ".,"}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID_TYPE).tobytes()
@@ -43,14 +44,21 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Cache the ids of each word with a leading space; None marks words that need their whole text."""
-        safe = []
+        plain, stopped = set(), []
         for word in words:
             if not word or UNSAFE_WORD.match(word):
                 self.words[word] = None
+            elif word[-1] in self.stops and word[:-1].isalpha():  # a full stop or comma is a token of its own here
+                stopped.append(word)
+                plain.add(word[:-1])
             else:
-                safe.append(word)
-        if not safe:
-            return
+                plain.add(word)
+        if safe := list(plain.difference(self.words)):
+            self._encode_words(safe)
+        for word in stopped:
+            self.words[word] = self.words[word[:-1]] + self.stops[word[-1]]
+
+    def _encode_words(self, safe: list[str]) -> None:
         ids = np.array(self.tokenizer.encode(" " + " ".join(safe), add_special_tokens=False).ids, dtype=ID_TYPE)
         starts = np.flatnonzero(self.opens_word[ids])
         if len(starts) == len(safe):
