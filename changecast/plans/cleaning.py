@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 from changecast.config import FEATURES, LABEL, PanelConfig, TrimConfig
 from changecast.operators import cleaning as clean_ops
 from changecast.plans import dataset
-from changecast.session import checkpoint_dir, work_dir
-from changecast.sources.tables import read_table, write_table
+from changecast.session import apply_session_conf, checkpoint_dir, work_dir
+from changecast.sources.tables import read_table, stored_in_full, write_table
 
 TRIM_SCHEMA = T.StructType([
     T.StructField("round", T.IntegerType()),
@@ -26,6 +26,7 @@ TRIM_SCHEMA = T.StructType([
 
 def prepared_panel(spark: SparkSession, base_dir: str, cfg: TrimConfig = TrimConfig()) -> DataFrame:
     """The stored panel after dedupe, coercion and the activity filter, persisted for the trim rounds."""
+    apply_session_conf(spark)
     return clean_ops.prepare_panel(read_table(spark, base_dir, "change_panel"), cfg).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -41,9 +42,8 @@ def clean_change_panel(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Write the transformed panel and return it, read back."""
     out = out_dir or work_dir(spark, "clean_change_panel")
     cleaned, _ = clean_ops.clean_panel(prepared_panel(spark, base_dir, cfg), cfg)
-    path = os.path.join(out, "transformed_panel")
-    write_table(cleaned, path)
-    return spark.read.parquet(path)
+    built = stored_in_full(cleaned, work_dir(spark, "cleaned_panel"))
+    return stored_in_full(built, os.path.join(out, "transformed_panel"))
 
 
 def _rounds_frame(spark: SparkSession, rounds) -> DataFrame:

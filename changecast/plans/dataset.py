@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from changecast.config import PanelConfig
 from changecast.operators import commits as commit_ops
 from changecast.operators import panel as panel_ops
-from changecast.session import work_dir
-from changecast.sources.tables import read_table, write_table
+from changecast.session import apply_session_conf, work_dir
+from changecast.sources.tables import read_table, stored_in_full, write_table
 
 
 class EmptyPanelError(RuntimeError):
@@ -26,6 +26,7 @@ class EmptyPanelError(RuntimeError):
 
 def load_commits(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean commits and the quarantine of commits with unreadable times."""
+    apply_session_conf(spark)
     return commit_ops.ingest_commits(read_table(spark, base_dir, "git_commits"))
 
 
@@ -68,18 +69,17 @@ def build_change_panel(spark: SparkSession, base_dir: str, out_dir: str | None =
                        cfg: PanelConfig = PanelConfig()) -> DataFrame:
     """Build the raw panel, write it, and return the written table.
 
-    An empty panel ends the run with ``EmptyPanelError`` before anything is
-    written.
+    The panel is built in a working folder first.  An empty one ends the run
+    with ``EmptyPanelError`` and leaves the previous table as it was.
     """
+    apply_session_conf(spark)
     events, commits = load_events(spark, base_dir, cfg)
     panel = panel_ops.build_panel(events, panel_ops.repo_spans(commits), cfg)
     out = out_dir or work_dir(spark, "build_change_panel")
-    path = os.path.join(out, "raw_panel")
-    write_table(panel, path)
-    stored = spark.read.parquet(path)
-    if stored.isEmpty():
+    built = stored_in_full(panel, work_dir(spark, "built_panel"))
+    if built.isEmpty():
         raise EmptyPanelError("the panel has no rows")
-    return stored
+    return stored_in_full(built, os.path.join(out, "raw_panel"))
 
 
 def panel_frame(spark: SparkSession, base_dir: str, cfg: PanelConfig = PanelConfig()) -> DataFrame:
@@ -130,17 +130,17 @@ def repo_change_hotspots(spark: SparkSession, base_dir: str, top: int = 10, cfg:
 def read_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """History read failures found in the inputs, as (repo, failed_at).
 
-    A change row whose commit is unknown cannot be placed in time, so its
-    repository's history is unreadable as a whole (undated failure).  A commit
-    whose time text is unreadable but that did arrive fails the windows open
-    when it arrived (dated by ``ingested_at``).
+    Single change rows of an unknown commit are quarantined by
+    ``change_events`` and fail nothing.  A repository fails as a whole
+    (undated failure) only if it has change rows and none of them belongs to a
+    known commit.  A commit whose time text is unreadable but that did arrive
+    fails the windows open when it arrived (dated by ``ingested_at``).
     """
     raw = read_table(spark, base_dir, "git_commits")
-    commits, _ = commit_ops.ingest_commits(raw)
-    changes = commit_ops.distinct_changes(read_table(spark, base_dir, "file_changes"))
-    orphan = changes.join(commits.select("commit_hash"), "commit_hash", "left_anti").select(
-        "repo", F.lit(None).cast("timestamp").alias("failed_at"),
-    )
+    known = raw.select("commit_hash", F.lit(True).alias("_known")).distinct()
+    changes = read_table(spark, base_dir, "file_changes").select("repo", "commit_hash").distinct()
+    orphan = changes.join(known, "commit_hash", "left").groupBy("repo").agg(F.count("_known").alias("_n_known")).where(
+        "_n_known = 0").select("repo", F.lit(None).cast("timestamp").alias("failed_at"))
     parsed = commit_ops.parse_commits(raw).where(F.col("committed_at").isNull()).select("commit_hash")
     unreadable = raw.join(parsed, "commit_hash", "left_semi").select("repo", F.col("ingested_at").alias("failed_at"))
     return orphan.unionByName(unreadable).distinct()

@@ -35,9 +35,13 @@ def _store_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
+def _stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """All stored batches of a table; a batch may have no rows and so no folder."""
+    return spark.read.schema(T.StructType([*TABLES[name].fields, T.StructField("batch", T.IntegerType())])).parquet(path)
+
+
 def _received(spark: SparkSession, path: str, name: str, batch_id: int, repos: DataFrame) -> DataFrame:
-    schema = T.StructType([*TABLES[name].fields, T.StructField("batch", T.IntegerType())])
-    rows = spark.read.schema(schema).parquet(path)
+    rows = _stored(spark, path, name)
     return join_bounded(rows.where(F.col("batch") <= batch_id).drop("batch"), repos, "repo", "left_semi")
 
 
@@ -49,9 +53,9 @@ def refresh_panel(spark: SparkSession, store_dir: str, commits: DataFrame, chang
     panel_root = os.path.join(store_dir, "panel")
     _store_batch(commits, commits_path, batch_id)
     _store_batch(changes, changes_path, batch_id)
-    stored_commits = spark.read.parquet(os.path.join(commits_path, f"batch={batch_id}"))
-    stored_changes = spark.read.parquet(os.path.join(changes_path, f"batch={batch_id}"))
-    touched = stored_commits.select("repo").unionByName(stored_changes.select("repo")).distinct()
+    arrived = [_stored(spark, path, name).where(F.col("batch") == batch_id).select("repo")
+               for path, name in ((commits_path, "git_commits"), (changes_path, "file_changes"))]
+    touched = arrived[0].unionByName(arrived[1]).distinct()
     touched_path = os.path.join(store_dir, "touched", f"batch={batch_id}")
     write_table(touched, touched_path, mode="overwrite")
     touched = spark.read.parquet(touched_path)

@@ -62,6 +62,15 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str
         writer.format(fmt).save(path)
 
 
+def stored_in_full(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the table at ``path`` in place of a previous one, and return it read back.
+
+    ``df`` must not read the table that it replaces.
+    """
+    write_table(df, path, mode="overwrite")
+    return df.sparkSession.read.parquet(path)
+
+
 def read_dataset(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """Read a written table back; CSV takes a header and, without a schema, inferred types."""
     if fmt == "csv":

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+import tempfile
+
 import pytest
 
 from changecast.plans import cache, cleaning, dataset, profiling
+from changecast.sources.schemas import TABLES
 from compare import assert_same
 
 DATASET_CASES = [
@@ -89,6 +94,38 @@ def test_profile_report_writes_every_table(spark, sf_small):
     assert len(index) == 14 and index["overview"] == 1 and index["metric_histograms"] == 300
 
 
+def _changes_dir(spark, commits, changes) -> str:
+    base = tempfile.mkdtemp(prefix="changecast-changes-")
+    spark.createDataFrame(commits, TABLES["git_commits"]).write.parquet(os.path.join(base, "git_commits.parquet"))
+    spark.createDataFrame(changes, TABLES["file_changes"]).write.parquet(os.path.join(base, "file_changes.parquet"))
+    return base
+
+
+def _made_up_history(repo: str, known: bool) -> tuple[list, list]:
+    """Ten monthly commits with a change each, and one change of a commit that is not in the log."""
+    months = [f"2022-{month:02d}-03T10:00:00Z" for month in range(1, 11)]
+    when = datetime.datetime(2023, 1, 1)
+    commits = [(f"{repo}{i}", repo, text, "a", "a@x", 1, "m", when) for i, text in enumerate(months)]
+    changes = [(f"{repo}{i}" if known else f"gone{i}", repo, 0, "MODIFY", "a.py", "a.py", 1, 1, 1) for i in range(10)]
+    return commits, [*changes, ("missing", repo, 0, "MODIFY", "a.py", "a.py", 1, 1, 1)]
+
+
+def test_one_unknown_commit_fails_no_repository(spark):
+    parts = [_made_up_history("r/good", True), _made_up_history("r/lost", False)]
+    base = _changes_dir(spark, parts[0][0] + parts[1][0], parts[0][1] + parts[1][1])
+    failed = {(r.repo, r.failed) for r in dataset.exclude_failed_windows(spark, base).collect()}
+    assert failed == {("r/good", False), ("r/lost", True)}
+
+
+def test_panel_replaces_the_previous_one_only_when_not_empty(spark):
+    full, out = _changes_dir(spark, *_made_up_history("r/a", True)), tempfile.mkdtemp(prefix="changecast-panel-")
+    rows = dataset.build_change_panel(spark, full, out).count()
+    assert rows > 0 and dataset.build_change_panel(spark, full, out).count() == rows
+    with pytest.raises(dataset.EmptyPanelError):
+        dataset.build_change_panel(spark, _changes_dir(spark, [], []), out)
+    assert spark.read.parquet(os.path.join(out, "raw_panel")).count() == rows
+
+
 def test_failed_windows_use_budget(spark, odd_dir):
     status = dataset.exclude_failed_windows(spark, odd_dir)
     windows = dataset.repo_windows(spark, odd_dir)

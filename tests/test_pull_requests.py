@@ -11,6 +11,7 @@ import pytest
 from changecast.config import PullRequestConfig
 from changecast.operators import pull_requests as pr_ops
 from changecast.plans import pull_requests as pr
+from changecast.streaming.pull_requests import run_upsert_stream
 from compare import assert_same
 
 CASES = [
@@ -41,6 +42,18 @@ def test_merge_never_replaces_with_an_older_record(spark, sf_small):
     assert newest.count() == flat.select("id").distinct().count()
 
 
+def test_stream_updates_follow_batch_merges(spark, sf_small):
+    source = tempfile.mkdtemp(prefix="changecast-pr-source-")
+    root = os.path.join(tempfile.mkdtemp(prefix="changecast-prs-"), "current")
+    records = spark.read.parquet(os.path.join(sf_small, "pull_requests.parquet"))
+    for _ in range(2):
+        pr.merge_into_table(spark, root, pr_ops.flatten(records))
+    newer = records.limit(3).withColumn("updated_at", records.updated_at + datetime.timedelta(days=4000)).withColumn("comments", records.comments + 7000)
+    newer.write.parquet(os.path.join(source, "pull_requests.parquet"))
+    current = run_upsert_stream(spark, source, root)
+    assert current.where("comments >= 7000").count() == newer.select("id").distinct().count()
+
+
 def _made_up_prs(spark):
     # Made-up pull requests for the test: titles, bodies and file lists of each kind.
     body_code = "intro\n```\ncode here\n```\nmore ```tail"

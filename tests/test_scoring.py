@@ -86,6 +86,9 @@ def test_invalid_bodies_are_quarantined_whole(spark):
         ("no_features", '{"threshold": 0.4}'),
         ("items_text", '{"items": "x"}'),
         ("empty", ""),
+        ("type_suffix", '{"features": {"churn": "1d"}}'),
+        ("trailing_text", '{"features": {"churn": 1}} and more'),
+        ("two_objects", '{"features": {"churn": 1}}, {"features": {"churn": 1}}'),
     ]
     now = datetime.datetime(2024, 1, 1)
     df = spark.createDataFrame([(rid, now, b) for rid, b in bodies], "request_id string, received_at timestamp, body string")
@@ -93,7 +96,8 @@ def test_invalid_bodies_are_quarantined_whole(spark):
     assert sorted((r.request_id, r.item_index, r.is_batch) for r in items.collect()) == [
         ("batch", 0, True), ("batch", 1, True), ("ok", 0, False)]
     assert sorted(r.request_id for r in quarantine.collect()) == sorted(
-        ["bad_value", "null_value", "truncated", "not_object", "no_features", "items_text", "empty"])
+        ["bad_value", "null_value", "truncated", "not_object", "no_features", "items_text", "empty", "type_suffix",
+         "trailing_text", "two_objects"])
     aligned = {(r.request_id, r.item_index): r for r in score_ops.align_features(items).collect()}
     ok = aligned[("ok", 0)]
     assert ok.churn == 1.0 and ok.lines_added == 2.5 and ok.n_authors == 0.0 and ok.threshold == 0.3

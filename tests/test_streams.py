@@ -51,6 +51,7 @@ def test_incremental_refresh_equals_full_build(spark, sf_small):
     refresh_panel(spark, store, early, early_changes, 0)
     refresh_panel(spark, store, late, late_changes, 1)
     panel = refresh_panel(spark, store, late, late_changes, 1)
+    assert refresh_panel(spark, store, late.limit(5), late_changes.limit(0), 2).exceptAll(panel).count() == 0
     full = dataset.build_change_panel(spark, sf_small)
     assert panel.count() == full.count()
     assert panel.exceptAll(full).count() == 0
