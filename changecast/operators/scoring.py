@@ -26,13 +26,21 @@ REQUEST_SCHEMA = (
 DEFAULT_THRESHOLD = 0.5
 
 
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def _is_number(text: Column) -> Column:
+    """Text that reads as a number; a cast alone would also take type suffixes such as ``1d``."""
+    return text.isNotNull() & text.rlike(NUMBER_TEXT) & text.try_cast("double").isNotNull()
+
+
 def _features_ok(features: Column) -> Column:
     """A features object whose every value is a number or numeric text."""
-    return features.isNotNull() & F.forall(F.map_values(features), lambda v: v.isNotNull() & v.try_cast("double").isNotNull())
+    return features.isNotNull() & F.forall(F.map_values(features), _is_number)
 
 
 def _threshold_ok(threshold: Column) -> Column:
-    return threshold.isNull() | threshold.try_cast("double").isNotNull()
+    return threshold.isNull() | _is_number(threshold)
 
 
 def parse_requests(requests: DataFrame, body: str = "body", keep: Sequence[str] = ("request_id", "received_at")
@@ -44,7 +52,9 @@ def parse_requests(requests: DataFrame, body: str = "body", keep: Sequence[str]
     invalid item gives no items.  ``quarantine`` holds the invalid request
     rows with their raw body and a reason.
     """
-    parsed = requests.withColumn("_j", F.from_json(F.col(body), REQUEST_SCHEMA))
+    # inside brackets, text behind the object breaks the array or adds to it
+    whole = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    parsed = requests.withColumn("_j", F.when(whole, F.from_json(F.col(body), REQUEST_SCHEMA)))
     single = F.col("_j.features").isNotNull()
     items = F.when(single, F.array(F.struct(F.col("_j.features").alias("features"),
                                             F.col("_j.threshold").alias("threshold")))).otherwise(F.col("_j.items"))

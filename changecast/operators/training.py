@@ -4,8 +4,7 @@ Everything here works on a training frame of ``row_id``, the feature columns
 and ``y``.  Folds, ranks and samples are derived from seeded hashes of
 ``row_id`` with bucketed prefix sums, so no step orders a whole class in one
 task.  Fits are MLlib estimators; candidate fits of a grid search run
-concurrently from driver threads, and every candidate's held-out predictions
-are scored in one grouped AUC job.
+concurrently from driver threads.
 """
 
 from __future__ import annotations
@@ -51,6 +50,7 @@ HIST_DEPTH = 4
 HIST_MIN_LEAF = 20
 EARLY_STOP_ROWS = 10_000
 RANK_BUCKETS = 256
+ROWS_PER_TASK = 20_000
 
 
 def seeded_hash(seed: int, key: str = "row_id") -> Column:
@@ -175,6 +175,8 @@ def _trees(train: DataFrame, kind: str, params: dict, features: Sequence[str], b
         data = smote(train.select("row_id", *features, "y"), features, seed=seed).drop("is_synthetic", "row_id")
     data = with_vector(data, features).persist(StorageLevel.MEMORY_AND_DISK)
     n = data.count()
+    # a fit runs a job per tree level or round, so small tables should not be spread over many tasks
+    data = data.coalesce(max(1, n // ROWS_PER_TASK))
     depth = params.get("depth")
     stages = []
     if kind == "forest":
@@ -251,16 +253,17 @@ def grid_search(train: DataFrame, kind: str, grid: Sequence[dict] | None = None,
     def run(task):
         ci, fold = task
         fitted = fit_model(folded.where(F.col("fold") != fold), kind, grid[ci], features, balance, seed)
-        held = folded.where(F.col("fold") == fold)
-        return fitted.score(held).select(F.lit(ci).alias("candidate"), F.lit(fold).alias("fold"), "y", "score")
+        held = fitted.score(folded.where(F.col("fold") == fold)).select(F.lit(fold).alias("fold"), "y", "score")
+        row = eval_ops.roc_auc(held, "y", "score", ["fold"]).first()
+        return row.auc if row else None
 
+    # each model is scored right after its fit and then dropped, so only the AUC values are kept
     with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        predictions = list(pool.map(run, tasks))
-    union = predictions[0]
-    for p in predictions[1:]:
-        union = union.unionByName(p)
-    aucs = eval_ops.roc_auc(union, "y", "score", ["candidate", "fold"])
-    means = {r.candidate: r.mean_auc for r in aucs.groupBy("candidate").agg(F.avg("auc").alias("mean_auc")).collect()}
+        aucs = list(pool.map(run, tasks))
+    means = {}
+    for ci in range(len(grid)):
+        known = [auc for (candidate, _), auc in zip(tasks, aucs) if candidate == ci and auc is not None]
+        means[ci] = sum(known) / len(known) if known else None
     scores = [(ci, grid[ci], means.get(ci)) for ci in range(len(grid))]
     best_ci = max(range(len(grid)), key=lambda ci: (means.get(ci) if means.get(ci) is not None else float("-inf"), -ci))
     folded.unpersist()

@@ -68,16 +68,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(version_path(root, version))
 
 
-def merge_into_table(spark: SparkSession, root: str, updates: DataFrame, version: int | None = None) -> DataFrame:
-    """Write ``version`` as the merge of the latest earlier version with ``updates``; return it.
+def merge_into_table(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
+    """Write the merge of the latest version with ``updates`` as the next version and return it.
 
-    Without ``version`` the next number is taken.  Writing a given version
-    again (a replayed micro-batch) rebuilds it from the same inputs, so it
-    comes out the same.
+    Batch jobs and streams share one sequence of versions, so neither hides
+    the other's updates.  A micro-batch that is replayed merges the same
+    records again, which changes nothing: the latest version per id stays.
     """
-    prev = latest_version(spark, root, below=version)
-    if version is None:
-        version = 0 if prev is None else prev + 1
+    prev = latest_version(spark, root)
+    version = 0 if prev is None else prev + 1
     current = None if prev is None else spark.read.parquet(version_path(root, prev))
     target = version_path(root, version)
     write_table(pr_ops.merge_current(current, updates), target, mode="overwrite")

@@ -13,18 +13,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from changecast.operators import scoring as score_ops
-from changecast.session import work_dir
+from changecast.session import apply_session_conf, work_dir
 from changecast.sources.models import load_model
 from changecast.sources.tables import read_table, write_table
 
 
 def parsed_requests(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    apply_session_conf(spark)
     return score_ops.parse_requests(read_table(spark, base_dir, "score_requests"))
 
 
-def parse_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per item of every valid request row."""
-    items, _ = parsed_requests(spark, base_dir)
+def parse_score_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per item of every valid request row; invalid rows are written to ``request_quarantine``."""
+    items, quarantine = parsed_requests(spark, base_dir)
+    write_table(quarantine, os.path.join(out_dir or work_dir(spark, "parse_score_requests"), "request_quarantine"))
     return items
 
 

@@ -28,7 +28,7 @@ def start_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, ch
     records = pr_ops.flatten(read_table_stream(spark, source_dir, "pull_requests", max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_table(batch.sparkSession, table_dir, batch, version=batch_id)
+        merge_into_table(batch.sparkSession, table_dir, batch)
 
     writer = (records.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint or os.path.join(table_dir, "_checkpoint"))
