@@ -81,10 +81,12 @@ class TextEncoder:
                 known = [self.words[word] for word in words[1:]]
                 if not text:
                     out.append(b"")
-                elif None in known or (words[0] and UNSAFE_WORD.match(words[0])) or not words[0]:
+                elif None in known or (words[0] and UNSAFE_WORD.match(words[0])):
                     out.append(self._whole(text))
-                else:
+                elif words[0]:
                     out.append(self._whole(words[0]) + b"".join(known))
+                else:  # the text starts with a space, which belongs to its first word
+                    out.append(b"".join(known))
         return out
 
 
