@@ -154,3 +154,22 @@ def file_ownership(events: DataFrame) -> DataFrame:
         (F.max("n") / F.first("_total")).alias("top_author_share"),
         F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("_rank"))).cast("long").alias("authors_for_half"),
     )
+
+
+def co_changed_files(events: DataFrame) -> DataFrame:
+    """Pairs of code files that one commit changed together, with how often each is changed at all.
+
+    A file counts once per commit.  The files' own counts are joined before the
+    pairs are formed and travel with them, so the pairs, by far the largest
+    table here, are shuffled once only, after partial counts.
+    """
+    files = events.where(F.col("is_code")).select("repo", "commit_hash", "file").distinct()
+    counted = files.join(files.groupBy("repo", "file").agg(F.count(F.lit(1)).alias("n")), ["repo", "file"])
+    first = counted.select("commit_hash", "repo", F.col("file").alias("file_a"), F.col("n").alias("n_a"))
+    second = counted.select("commit_hash", F.col("file").alias("file_b"), F.col("n").alias("n_b"))
+    pairs = first.join(second, "commit_hash").where(F.col("file_a") < F.col("file_b"))
+    both = pairs.groupBy("repo", "file_a", "file_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("n_both"))
+    return both.select(
+        "repo", "file_a", "file_b", "n_both", "n_a", "n_b",
+        (F.col("n_both") / F.col("n_a")).alias("a_to_b"), (F.col("n_both") / F.col("n_b")).alias("b_to_a"),
+    )

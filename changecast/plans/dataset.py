@@ -117,6 +117,12 @@ def file_ownership(spark: SparkSession, base_dir: str) -> DataFrame:
     return commit_ops.file_ownership(events)
 
 
+def co_changed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repository: code files that change together, to tell which others a change will probably touch."""
+    events, _ = load_events(spark, base_dir)
+    return commit_ops.co_changed_files(events)
+
+
 def panel_label_drift(spark: SparkSession, base_dir: str, cfg: PanelConfig = PanelConfig()) -> DataFrame:
     """Per repository and window: how far the built panel's label rate moves from the repository's and from the last window."""
     return panel_ops.label_drift(panel_frame(spark, base_dir, cfg))
@@ -336,3 +342,12 @@ SELECT repo, window_start, n_files, n_positive, label_rate, repo_label_rate, lab
        label_rate - lag(label_rate) OVER (PARTITION BY repo ORDER BY window_start) AS rate_change
 FROM r
 """
+
+CO_CHANGED_FILES_SQL = r"""
+WITH f AS (SELECT DISTINCT repo, commit_hash, file FROM (""" + CHANGE_EVENTS_SQL + r""") WHERE is_code),
+n AS (SELECT repo, file, count(*) AS n FROM f GROUP BY repo, file),
+p AS (SELECT a.repo, a.file AS file_a, b.file AS file_b, count(*) AS n_both
+      FROM f a JOIN f b ON a.repo = b.repo AND a.commit_hash = b.commit_hash AND a.file < b.file GROUP BY ALL)
+SELECT p.repo, file_a, file_b, n_both, a.n AS n_a, b.n AS n_b, n_both / a.n AS a_to_b, n_both / b.n AS b_to_a
+FROM p JOIN n a ON p.repo = a.repo AND p.file_a = a.file JOIN n b ON p.repo = b.repo AND p.file_b = b.file
+"""

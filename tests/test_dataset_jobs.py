@@ -26,6 +26,8 @@ DATASET_CASES = [
     ("panel_label_drift", dataset.panel_label_drift, dataset.LABEL_DRIFT_SQL),
     ("read_commit_cache", cache.read_commit_cache, cache.READ_COMMIT_CACHE_SQL),
     ("refresh_commit_cache", cache.refresh_commit_cache, cache.REFRESH_COMMIT_CACHE_SQL),
+    ("commits_through_cache", cache.commits_through_cache, cache.COMMITS_THROUGH_CACHE_SQL),
+    ("co_changed_files", dataset.co_changed_files, dataset.CO_CHANGED_FILES_SQL),
 ]
 
 PANEL_CASES = [
@@ -132,3 +134,17 @@ def test_failed_windows_use_budget(spark, odd_dir):
     assert status.count() == windows.count()
     failed = status.where("failed").collect()
     assert all(r.n_files == 0 and r.n_positive == 0 for r in failed)
+
+
+def test_filled_cache_is_found_by_the_next_run(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr("changecast.operators.cache.COMMITS_PER_ROW", 3)  # long lists take several rows
+    folder = str(tmp_path / "cache")
+    first = cache.commits_through_cache(spark, sf_small, folder)
+    rows = sorted(map(str, first.drop("filled").collect()))
+    assert first.where("filled").count() > 0
+    second = cache.commits_through_cache(spark, sf_small, folder)
+    assert second.where("filled").count() == 0
+    assert sorted(map(str, second.drop("filled").collect())) == rows
+    status = cache.refresh_commit_cache(spark, sf_small, folder)
+    assert status.where("status != 'hit' or n_stored > 0").count() == 0
+    assert cache.read_commit_cache(spark, sf_small, cache_dir=folder).count() == len(rows)
