@@ -175,3 +175,20 @@ def arrival_delays(requests: DataFrame) -> DataFrame:
         F.max("delay_s").alias("max_delay_s"),
         F.count_if(F.col("delay_s") >= 60).alias("n_late"),
     )
+
+
+def observed_scores(outcomes: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Served scores with what happened later: (model_path, week_start, score, prediction, y).
+
+    The latest report of an item counts, and the first arrival of a resent
+    request.  Items without a known outcome or score are left out.
+    """
+    item = ["request_id", "item_index"]
+    report = F.struct("observed_at", "outcome_id", "model_path", "score", "changed")
+    latest = outcomes.groupBy(*item).agg(F.max(report).alias("_r")).select(*item, "_r.model_path", "_r.score", "_r.changed")
+    known = latest.where(F.col("changed").isNotNull() & F.col("score").isNotNull() & ~F.isnan("score"))
+    arrived = aligned.groupBy(*item).agg(F.min(F.struct("received_at", "threshold")).alias("_a"))
+    return known.join(arrived, item).select(
+        "model_path", F.date_trunc("week", "_a.received_at").alias("week_start"), "score",
+        (F.col("score") >= F.col("_a.threshold")).cast("int").alias("prediction"), F.col("changed").cast("int").alias("y"),
+    )

@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changecast.operators import scoring as score_ops
+from changecast.operators.evaluation import evaluate_predictions
 from changecast.session import apply_session_conf, work_dir
 from changecast.sources.models import load_model
-from changecast.sources.tables import read_table, write_table
+from changecast.sources.tables import read_table, stored_in_full, write_table
 
 
 def parsed_requests(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -81,6 +83,20 @@ def request_arrival_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_ops.arrival_delays(read_table(spark, base_dir, "score_requests"))
 
 
+def score_quality_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model and week of arrival: how well the served scores matched what happened later."""
+    aligned = align_request_features(spark, base_dir)
+    observed = stored_in_full(score_ops.observed_scores(read_table(spark, base_dir, "score_outcomes"), aligned),
+                              work_dir(spark, "observed_scores"))
+    groups = ["model_path", "week_start"]
+    means = observed.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum("y").alias("n_changed"), F.avg("score").alias("mean_score"),
+        F.avg((F.col("score") - F.col("y")) * (F.col("score") - F.col("y"))).alias("brier"),
+    )
+    return means.join(evaluate_predictions(observed, by=groups), groups).select(
+        *groups, "n_items", "n_changed", "mean_score", "brier", "precision", "recall", "roc_auc")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the arrival report returns.  Tests compare the job with it.
 REQUEST_ARRIVAL_DELAY_SQL = r"""

@@ -113,6 +113,16 @@ SCORE_REQUESTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+SCORE_OUTCOMES = T.StructType([
+    T.StructField("outcome_id", T.LongType()),
+    T.StructField("request_id", T.StringType()),
+    T.StructField("item_index", T.IntegerType()),
+    T.StructField("model_path", T.StringType()),
+    T.StructField("score", T.DoubleType()),
+    T.StructField("changed", T.BooleanType()),
+    T.StructField("observed_at", T.TimestampType()),
+])
+
 TABLES = {
     "repo_list": REPO_LIST,
     "git_commits": GIT_COMMITS,
@@ -122,4 +132,5 @@ TABLES = {
     "pr_files": PR_FILES,
     "change_panel": CHANGE_PANEL,
     "score_requests": SCORE_REQUESTS,
+    "score_outcomes": SCORE_OUTCOMES,
 }

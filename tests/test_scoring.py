@@ -162,3 +162,34 @@ def test_arrival_delay_matches_sql(spark, request, folder):
     from compare import assert_same
     base = request.getfixturevalue(folder)
     assert_same(scoring.request_arrival_delay(spark, base), base, scoring.REQUEST_ARRIVAL_DELAY_SQL)
+
+
+def test_score_quality_by_week(spark, sf_mid):
+    arrived = {}
+    for (rid, received, n), found in sorted(brute_force_items(sf_mid).items()):
+        arrived.setdefault((rid, n), (received, 0.5 if found[0][1] is None else found[0][1]))
+    latest = {}
+    for row in duck(sf_mid, """
+            SELECT request_id, item_index, model_path, score, coalesce(changed::INT, -1) AS changed
+            FROM score_outcomes ORDER BY observed_at NULLS FIRST, outcome_id""").itertuples(index=False):
+        latest[row.request_id, row.item_index] = row
+    groups = {}
+    for key, row in latest.items():
+        if key in arrived and row.changed >= 0 and row.score == row.score:
+            received, threshold = arrived[key]
+            week = received.date() - datetime.timedelta(days=received.weekday())
+            groups.setdefault((row.model_path, week), []).append((row.score, int(row.changed), row.score >= threshold))
+    got = {(r.model_path, r.week_start.date()): r for r in scoring.score_quality_by_week(spark, sf_mid).collect()}
+    assert got and got.keys() == groups.keys()
+    for key, rows in groups.items():
+        r, hits = got[key], sum(y for _, y, p in rows if p)
+        pos, neg = [s for s, y, _ in rows if y], [s for s, y, _ in rows if not y]
+        assert (r.n_items, r.n_changed) == (len(rows), len(pos))
+        assert r.mean_score == pytest.approx(sum(s for s, _, _ in rows) / len(rows))
+        assert r.brier == pytest.approx(sum((s - y) ** 2 for s, y, _ in rows) / len(rows))
+        assert r.precision == pytest.approx(hits / max(1, sum(p for _, _, p in rows)))
+        assert r.recall == pytest.approx(hits / max(1, len(pos)))
+        if pos and neg:
+            assert r.roc_auc == pytest.approx(sum((a > b) + (a == b) / 2 for a in pos for b in neg) / len(pos) / len(neg))
+        else:
+            assert r.roc_auc is None
