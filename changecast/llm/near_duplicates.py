@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from changecast.llm.components import connected_components
 from changecast.llm.decontamination import fold_words
-from changecast.llm.storage import stored
+from changecast.llm.storage import numbered, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -116,14 +116,13 @@ def _compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     return pa.table({"row": rows[found], "root": roots[found], "links": links[found].astype(np.int64)})
 
 
-def near_duplicate_classes(documents: DataFrame) -> DataFrame:
-    """For each row of ``documents`` its class and the number of other rows at least ``SIMILARITY`` alike.
+def near_duplicate_rows(rows: DataFrame) -> DataFrame:
+    """For each of the ``numbered`` documents its class and the number of others at least ``SIMILARITY`` alike.
 
-    A class is all rows that hang together by such links; its id is the smallest ``doc_id`` in it.  ``documents`` is
-    read twice, so it must come from a table.  Texts without words are alone in their class.  The result also has
-    ``row``, the rows' running number in the input, and ``keeper``, true for one row of each class.
+    A class is all rows that hang together by such links; its id is the smallest ``doc_id`` in it.  Texts without
+    words are alone in their class.  The result also has ``row`` and ``keeper``, true for one row of each class.
     """
-    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").cast("string").alias("text"))
     signed = stored(_signatures(texts), "signatures")
     distinct = stored(signed.where("digest is not null").groupBy("digest").agg(
         F.min("row").alias("row"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id")), "distinct-texts")
@@ -149,6 +148,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         (F.col("row") == F.coalesce("keeper_row", "row")).alias("keeper"))
 
 
+def near_duplicate_classes(documents: DataFrame) -> DataFrame:
+    """``near_duplicate_rows`` of documents without numbers; ``row`` is their place in a table of this call alone."""
+    return near_duplicate_rows(numbered(documents.select("doc_id", "text")))
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class and number of near duplicates of every document."""
     return near_duplicate_classes(spark.read.parquet(f"{sf_dir}/documents.parquet")).select("doc_id", "class_id", "n_links")

@@ -8,6 +8,7 @@ from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changecast.session import work_dir
 
@@ -19,6 +20,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def numbered(documents: DataFrame) -> DataFrame:
+    """Store documents as struct ``doc`` with a ``row`` number of their own.
+
+    The numbers depend on how the input is dealt to tasks, so every step that matches rows must take them from here.
+    """
+    doc = F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("doc")
+    return stored(documents.select(F.monotonically_increasing_id().alias("row"), doc), "numbered-documents")
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new folder for binary files, as an address that every executor can open."""
     folder = work_dir(spark, name)

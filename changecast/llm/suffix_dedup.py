@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changecast.llm.decontamination import merge_spans
-from changecast.llm.storage import stored
+from changecast.llm.storage import numbered, stored
 
 PASSAGE = 200
 LEAD = 64
@@ -182,15 +182,14 @@ def _remove(batches: Iterable[pa.RecordBatch], as_text: bool) -> Iterator[pa.Rec
 def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     """For every row (as struct ``doc``) the bytes that remain in ``kept`` and the byte ``spans`` removed.
 
-    Every copy of a repeated passage goes, the first one too.  ``documents`` needs ``text`` and must come from a table,
-    as it is read several times.  Null texts are empty.  Spans may start or end
-    inside a character; ``as_text`` gives the rest as a string without such parts of characters.
+    Every copy of a repeated passage goes, the first one too.  ``documents`` needs ``text``.  Null texts are empty.
+    Spans may start or end inside a character; ``as_text`` gives the rest as a string without such parts of characters.
     """
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("doc"))
+    rows = numbered(documents)
     texts = rows.select("row", F.col("doc.text").cast("string").alias("text"))
     spans = repeated_spans(texts).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     joined = rows.join(spans, "row", "left").select("doc", F.col("doc.text").cast("string").alias("text"), "spans")
-    kind = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("doc")).schema["doc"].dataType.simpleString()
+    kind = rows.schema["doc"].dataType.simpleString()
     return joined.mapInArrow(partial(_remove, as_text=as_text), f"doc {kind}, kept {'string' if as_text else 'binary'}, spans {SPANS}")
 
 
