@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from changecast.session import work_dir
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared folder and read it back: later steps reuse it and survive lost executors."""
     path = work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -26,7 +26,7 @@ def numbered(documents: DataFrame) -> DataFrame:
     The numbers depend on how the input is dealt to tasks, so every step that matches rows must take them from here.
     """
     doc = F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("doc")
-    return stored(documents.select(F.monotonically_increasing_id().alias("row"), doc), "numbered-documents")
+    return stored(documents.select(F.monotonically_increasing_id().alias("row"), doc), "numbered-documents", "zstd")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

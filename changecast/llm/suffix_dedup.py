@@ -4,7 +4,9 @@ Sorting all suffixes of a corpus would move each byte 200 times.  Two equal pass
 hash of 64 neighbouring bytes lies in them, so suffixes are grouped by that lead and moved as one piece of text.
 Pieces with a lead of their own cannot repeat.  Pieces that are equal as a whole repeat entirely.  Only the others,
 around the ends of repeated passages, are sorted: sampled splitters deal them into ranges by lead, equal leads stay
-together, and each range sorts its suffixes by eight bytes at a time, going on only where they still agree.
+together, and each range sorts its suffixes by eight bytes at a time, going on only where they still agree.  A lead with
+too many pieces for that has its suffixes dealt into sorted ranges of their own, and neighbours are compared within the
+ranges and across their boundaries, so no task holds all pieces of a common passage.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ WINDOW = PASSAGE - LEAD + 1
 PLACE_BITS = 24
 FACTOR = 0x9E3779B97F4A7C15
 SLAB_BYTES = 2 << 20
+LEAD_PIECES = SLAB_BYTES // (WINDOW + PASSAGE)  # pieces of one lead that fit into a slab
 BYTE_HASH = np.random.default_rng(8).integers(0, 1 << 64, 256, dtype=np.uint64)
 SPANS = "array<struct<start: int, stop: int>>"
 SPAN_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
@@ -115,9 +119,10 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row, text, pieces in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             data = text.encode()
-            rows += [(row, p["start"], p["lead"], data[p["start"]:p["start"] + p["starts"] - 1 + PASSAGE]) for p in pieces]
+            rows += [(row, p["start"], p["lead"], data[p["start"]:p["start"] + p["starts"] - 1 + PASSAGE], p["crowded"]) for p in pieces]
         yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(
-            zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.binary()), strict=True)], names=["row", "start", "lead", "piece"])
+            zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.bool_()), strict=True)],
+            names=["row", "start", "lead", "piece", "crowded"])
 
 
 def _sort_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,22 +154,67 @@ def _sort_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield resolve(slab)
 
 
+def _cut_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every suffix of the pieces, as far as one passage reaches."""
+    for batch in batches:
+        for offset in range(0, batch.num_rows, 256):
+            part = batch.slice(offset, 256)
+            cuts = [np.lib.stride_tricks.sliding_window_view(np.frombuffer(piece.as_py(), np.uint8), PASSAGE) for piece in part.column(2)]
+            counts = [len(cut) for cut in cuts]
+            starts = np.repeat(part.column(1).to_numpy(), counts) + np.concatenate([np.arange(n) for n in counts])
+            ends = np.arange(len(starts) + 1, dtype=np.int32) * np.int32(PASSAGE)
+            suffixes = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(cuts).tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), counts)), pa.array(starts.astype(np.int32)), suffixes],
+                                             names=["row", "start", "suffix"])
+
+
+def _match_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of one sorted range whose suffix equals a neighbour's; only the range's first and last keep their suffix."""
+    last, seen = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if last is None:
+            yield batch.slice(0, 1)
+        table = pa.Table.from_batches([batch] if last is None else [last, batch])
+        suffixes = table.column("suffix")
+        same = pc.equal(suffixes.slice(1), suffixes.slice(0, len(suffixes) - 1)).to_numpy().astype(bool)
+        found = table.filter(pa.array(np.append(same, False) | np.insert(same, 0, False)))
+        yield from found.set_column(2, "suffix", pa.nulls(len(found), pa.binary())).to_batches()
+        last, seen = batch.slice(batch.num_rows - 1), seen + batch.num_rows
+    if seen > 1:
+        yield last
+
+
+def _crowded_spans(pieces: DataFrame) -> DataFrame:
+    """Repeated passages among pieces of leads too large for one task; equal suffixes may lie in several ranges."""
+    suffixes = pieces.select("row", "start", "piece").mapInArrow(_cut_suffixes, "row long, start int, suffix binary")
+    order = ["suffix", "row", "start"]
+    ranges = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stored(ranges.mapInArrow(_match_neighbours, "row long, start int, suffix binary"), "sorted-suffixes")
+    edges = found.where("suffix is not null").groupBy("suffix").agg(F.collect_list(F.struct("row", "start")).alias("places"))
+    across = edges.where("size(places) > 1").select(F.explode("places").alias("place")).select("place.*")
+    return found.where("suffix is null").select("row", "start").union(across).select("row", "start", (F.col("start") + PASSAGE).alias("stop"))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Byte spans of repeated passages by ``row``; ``texts`` has ``row`` and ``text`` and is read twice."""
     pieces = stored(texts.mapInArrow(_find_pieces, "row long, start int, starts int, lead long, whole long"), "pieces")
     leads = pieces.groupBy("lead").agg(F.count("*").alias("n")).where("n > 1").select("lead")
     pieces = stored(pieces.join(leads, "lead", "left_semi"), "shared-leads")
     equal = stored(pieces.groupBy("lead", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("place")), "equal-pieces")
-    single = equal.where("n = 1").select("lead").distinct()
+    single = equal.groupBy("lead").agg(F.min("n").alias("least"), (F.count("*") > LEAD_PIECES).alias("crowded")).where("least = 1").drop("least")
     whole = pieces.join(equal.where("n > 1").select("lead", "whole"), ["lead", "whole"], "left_semi")
     spans = whole.select("row", "start", (F.col("start") + F.col("starts") - 1 + PASSAGE).alias("stop"))
     # one piece stands for all equal ones where others with its lead are still open
-    compared = equal.join(single, "lead", "left_semi").select("lead", "whole", "place.*").join(
+    compared = equal.join(single, "lead").select("lead", "crowded", "place.*").join(
         pieces.select("row", "start", "starts"), ["row", "start"])
-    wanted = compared.groupBy("row").agg(F.collect_list(F.struct("start", "starts", "lead")).alias("pieces"))
-    cut = texts.join(wanted, "row").select("row", "text", "pieces").mapInArrow(_cut_pieces, "row long, start int, lead long, piece binary")
-    cut = stored(cut, "open-pieces").repartitionByRange("lead").sortWithinPartitions("lead")
-    return spans.union(cut.mapInArrow(_sort_range, "row long, start int, stop int"))
+    wanted = compared.groupBy("row").agg(F.collect_list(F.struct("start", "starts", "lead", "crowded")).alias("pieces"))
+    cut = stored(texts.join(wanted, "row").select("row", "text", "pieces").mapInArrow(
+        _cut_pieces, "row long, start int, lead long, piece binary, crowded boolean"), "open-pieces")
+    spans = spans.union(_crowded_spans(cut.where("crowded")))
+    ranges = cut.where("not crowded").drop("crowded").repartitionByRange("lead").sortWithinPartitions("lead")
+    return spans.union(ranges.mapInArrow(_sort_range, "row long, start int, stop int"))
 
 
 def _remove(batches: Iterable[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
