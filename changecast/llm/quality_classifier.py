@@ -3,7 +3,7 @@
 Of two labelled documents the good one is preferred.  The chance of that is the logistic function of the difference
 of their scores, and scores are linear in features of the whole text, so the weights come from a logistic regression
 on feature differences.  The cut between good and bad is a quantile of the scores: as many labelled documents lie
-below it as are labelled bad.
+below it as are labelled bad.  The weights come from a bounded sample, the cut from all labelled documents.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changecast.llm.storage import stored
+
 LABELLED_ROWS = 20_000  # labelled documents to learn from, at most; a fixed pseudo-random choice
 PAIRS = 200_000
 THRESHOLD = 0.3  # the score at the quantile cut
@@ -67,21 +69,53 @@ def fit_ranker(features: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, pen
     return Ranker(weights, float(np.quantile(features @ weights, len(bad) / len(features))))
 
 
+def value_at(values: DataFrame, rank: int) -> float:
+    """The value at a rank, from 0, of a table's column ``raw``: buckets are counted and the one with the rank is split again."""
+    low, high = values.agg(F.min("raw"), F.max("raw")).first()
+    while low < high:
+        bucket = F.floor((F.col("raw") - low) / (high - low) * 4096)
+        counts = values.where(F.col("raw").between(low, high)).groupBy(bucket.alias("bucket")).agg(F.count("*"), F.min("raw"), F.max("raw"))
+        for _, count, low, high in sorted(counts.collect()):
+            if rank < count:
+                break
+            rank -= count
+    return low
+
+
 def learn_ranker(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Ranker:
-    """Fit on at most ``rows`` labelled documents, chosen by a hash of the id.  Null labels and ids are left out."""
+    """Fit on at most ``rows`` labelled documents, chosen by a hash of the id, and set the cut by all labelled ones.
+
+    Null labels and ids are left out.
+    """
     labelled = labels.select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_label")).dropna()
     chosen = labelled.orderBy(F.xxhash64("_id"), "_id").limit(rows)
-    sample = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, F.col("doc_id") == F.col("_id")).select("text", "_label")
+
+    def texts(part: DataFrame) -> DataFrame:
+        return documents.select("doc_id", F.col("text").cast("string").alias("text")).join(part, F.col("doc_id") == F.col("_id")).select("text", "_label")
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = [text_features(text.as_py()) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.float64())), batch.column(1)], names=["features", "label"])
 
-    found = sample.mapInArrow(measure, "features array<double>, label int").toArrow()
+    found = texts(chosen).mapInArrow(measure, "features array<double>, label int").toArrow()
     features = np.array(found.column("features").to_pylist(), dtype=float).reshape(-1, FEATURES)
     order = np.lexsort(features.T)  # the same pairs whatever order the rows arrive in
-    return fit_ranker(features[order], found.column("label").to_numpy()[order])
+    ranker = fit_ranker(features[order], found.column("label").to_numpy()[order])
+    weights = ranker.weights
+    if not weights.any():
+        return ranker
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = np.array([text_features(text.as_py()) for text in batch.column(0)], dtype=float).reshape(-1, FEATURES) @ weights
+            yield pa.RecordBatch.from_arrays([pa.array(raw), batch.column(1)], names=["raw", "label"])
+
+    scores = stored(texts(labelled).mapInArrow(weigh, "raw double, label int"), "labelled-scores")
+    total, bad = scores.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
+    place = (total - 1) * bad / total
+    below, above = value_at(scores, int(place)), value_at(scores, min(int(place) + 1, total - 1))
+    return Ranker(weights, below + (above - below) * (place - int(place)))
 
 
 def score_documents(documents: DataFrame, ranker: Ranker) -> DataFrame:
