@@ -1,8 +1,8 @@
-"""Near-duplicate documents: a Jaccard join on five-word shingles by a MinHash LSH forest.
+"""Near-duplicate documents: a Jaccard join on five-word shingles by MinHash LSH bands.
 
-Texts with equal shingle sets are one text with several copies.  Every distinct text has a signature in each of the
-forest's trees; texts under the same prefix of a tree become candidates.  The prefix starts at full length and is
-shortened until pairs at the wanted similarity meet in some tree with the target recall.  Candidates that hang
+Texts with equal shingle sets are one text with several copies.  Every distinct text has a short signature, a prefix,
+in each of ``TREES`` bands; texts with the same prefix in a band become candidates.  The prefix length is fixed: the
+longest at which pairs at the wanted similarity meet in some band with the target recall.  Candidates that hang
 together form a group, and inside groups all pairs are compared by their exact shingle sets.  Large groups are dealt
 into blocks, and each pair of blocks is a piece of work of its own that reports one row per text, never the pairs.
 """
