@@ -82,24 +82,35 @@ def value_at(values: DataFrame, rank: int) -> float:
     return low
 
 
-def learn_ranker(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Ranker:
-    """Fit on at most ``rows`` labelled documents, chosen by a hash of the id, and set the cut by all labelled ones.
+def measure_documents(documents: DataFrame) -> DataFrame:
+    """Store ``doc_id`` and ``features`` of every row, so that later steps move these and not the texts.
 
-    Null labels and ids are left out.
+    Null texts measure like empty ones.  Null ids and repeated rows are kept; other columns are not read.
     """
-    labelled = labels.select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_label")).dropna()
-    chosen = labelled.orderBy(F.xxhash64("_id"), "_id").limit(rows)
-
-    def texts(part: DataFrame) -> DataFrame:
-        return documents.select("doc_id", F.col("text").cast("string").alias("text")).join(part, F.col("doc_id") == F.col("_id")).select("text", "_label")
-
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = [text_features(text.as_py()) for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.float64())), batch.column(1)], names=["features", "label"])
+            features = np.array([text_features(text.as_py()) for text in batch.column(1)], dtype=np.float32)
+            ends = pa.array(np.arange(len(features) + 1, dtype=np.int32) * np.int32(FEATURES))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(features.ravel()))], names=["doc_id", "features"])
+
+    return stored(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(measure, "doc_id long, features array<float>"), "text-features")
+
 
-    found = texts(chosen).mapInArrow(measure, "features array<double>, label int").toArrow()
-    features = np.array(found.column("features").to_pylist(), dtype=float).reshape(-1, FEATURES)
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    features = features.combine_chunks() if isinstance(features, pa.ChunkedArray) else features
+    return features.flatten().to_numpy().reshape(-1, FEATURES).astype(float)
+
+
+def learn_ranker(measured: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Ranker:
+    """Fit on at most ``rows`` labelled documents, chosen by a hash of the id, and set the cut by all labelled ones.
+
+    ``measured`` comes from ``measure_documents``.  Null labels and ids are left out; a document that is labelled or
+    stored more than once counts once for each pair of its rows and labels.
+    """
+    labelled = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("label")).dropna()
+    labelled = stored(measured.join(labelled, "doc_id"), "labelled-features")
+    found = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("features", "label").toArrow()
+    features = _matrix(found.column("features"))
     order = np.lexsort(features.T)  # the same pairs whatever order the rows arrive in
     ranker = fit_ranker(features[order], found.column("label").to_numpy()[order])
     weights = ranker.weights
@@ -108,33 +119,32 @@ def learn_ranker(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_R
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw = np.array([text_features(text.as_py()) for text in batch.column(0)], dtype=float).reshape(-1, FEATURES) @ weights
-            yield pa.RecordBatch.from_arrays([pa.array(raw), batch.column(1)], names=["raw", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(_matrix(batch.column(0)) @ weights), batch.column(1)], names=["raw", "label"])
 
-    scores = stored(texts(labelled).mapInArrow(weigh, "raw double, label int"), "labelled-scores")
+    scores = stored(labelled.select("features", "label").mapInArrow(weigh, "raw double, label int"), "labelled-scores")
     total, bad = scores.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
     place = (total - 1) * bad / total
     below, above = value_at(scores, int(place)), value_at(scores, min(int(place) + 1, total - 1))
     return Ranker(weights, below + (above - below) * (place - int(place)))
 
 
-def score_documents(documents: DataFrame, ranker: Ranker) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` of every row; null texts score like empty ones."""
-    shared = documents.sparkSession.sparkContext.broadcast(ranker)
+def score_documents(measured: DataFrame, ranker: Ranker) -> DataFrame:
+    """``doc_id``, ``score`` and ``predicted`` of every measured row."""
+    shared = measured.sparkSession.sparkContext.broadcast(ranker)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = np.array([text_features(text.as_py()) for text in batch.column(1)], dtype=float).reshape(-1, FEATURES)
-            scores = shared.value.score(features)
+            scores = shared.value.score(_matrix(batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))],
                                              names=["doc_id", "score", "predicted"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double, predicted int")
+    return measured.select("doc_id", "features").mapInArrow(score, "doc_id long, score double, predicted int")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of all documents, learned from the labels of four fifths of them; the rest is marked as held out."""
     documents, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    scores = score_documents(documents, learn_ranker(documents, labels.where(~held_out)))
+    measured = measure_documents(documents)
+    scores = score_documents(measured, learn_ranker(measured, labels.where(~held_out)))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
