@@ -12,18 +12,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest number of its component for every row that has a link: columns ``row`` and ``root``.
 
     ``links`` has two columns of numbers.  Rounds of large-star and small-star steps turn every component into a star
-    around its smallest row; each round is stored.  Steps are joins against one row per number, so a row with very
-    many links is spread like any skewed join key.
+    around its smallest row; each round is stored.  Steps are joins against a stored table of one row per number, so
+    that Spark can split a row with very many links like any skewed join key.
     """
     first, second = links.columns
     links = stored(links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b")).where("a != b").distinct(), "links")
     state = None
     while True:
         both = links.union(links.select("b", "a")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        least = stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least-neighbours")
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
         large = stored(large, "large-star")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours")
         links = stored(large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
                        .union(least.select("a", "m")).distinct(), "small-star")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

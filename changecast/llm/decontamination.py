@@ -47,12 +47,13 @@ def shingles(words: list[bytes] | Window, size: int) -> Iterable[Window]:
     return zip(*(words[i:] for i in range(size)))
 
 
-def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+def _blocks(benchmark: DataFrame, least_words: int) -> list[DataFrame]:
     """Distinct windows with their items, in tables of about ``BLOCK_WINDOWS`` rows each."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                windows = [b" ".join(window) for window in item_windows(fold_words(text))]
+                words = fold_words(text)
+                windows = [b" ".join(window) for window in item_windows(words)] if len(words) >= least_words else []
                 yield pa.RecordBatch.from_pydict({"item": pa.array([item] * len(windows), pa.string()), "words": pa.array(windows, pa.binary())})
 
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text"))
@@ -115,18 +116,18 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def find_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
     """For every row of ``documents`` (as struct ``doc``) its word count, the word spans found and their items.
 
     ``documents`` needs ``text``; ``benchmark`` needs ``item_id`` and ``text``, rows with a null in either are left
-    out.  Null and empty texts have no words.  Each row is judged by itself, so repeated rows get equal results.
+    out, and so are items of fewer than ``least_words`` words.  Null and empty texts have no words.  Each row is judged by itself, so repeated rows get equal results.
     """
     spark = documents.sparkSession
     found = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("doc"),
                              F.lit(0).alias("n_words"), F.expr(f"cast(array() as {SPANS})").alias("spans"),
                              F.expr("cast(array() as array<string>)").alias("items"))
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-    for block in _blocks(benchmark):
+    for block in _blocks(benchmark, least_words):
         prefixes = spark.sparkContext.broadcast(_prefixes(documents, block))
 
         def search(batches: Iterable[pa.RecordBatch], prefixes=prefixes) -> Iterator[pa.RecordBatch]:

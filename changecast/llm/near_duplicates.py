@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from changecast.llm.components import connected_components
 from changecast.llm.decontamination import fold_words
-from changecast.llm.storage import numbered, stored
+from changecast.llm.storage import discard, numbered, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -129,6 +129,7 @@ def near_duplicate_rows(rows: DataFrame) -> DataFrame:
     prefixes = stored(signed.join(distinct.select("row"), "row", "left_semi").select("row", F.explode("prefixes").alias("prefix")), "prefixes")
     shared = prefixes.groupBy("prefix").agg(F.min("row").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = stored(connected_components(prefixes.join(shared, "prefix").select("row", "head")), "candidate-groups")
+    discard(prefixes)
 
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     members = groups.join(blocks, "root").join(distinct.select("row", "copies"), "row")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from pathlib import Path
 from typing import BinaryIO
+from weakref import WeakKeyDictionary
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,24 @@ from pyspark.sql import functions as F
 
 from changecast.session import work_dir
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables stored by this process
+
 
 def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared folder and read it back: later steps reuse it and survive lost executors."""
     path = work_dir(frame.sparkSession, name)
     frame.write.parquet(path, compression=compression)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once nothing that is still to run reads them."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def numbered(documents: DataFrame) -> DataFrame:

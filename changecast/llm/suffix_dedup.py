@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changecast.llm.decontamination import merge_spans
-from changecast.llm.storage import numbered, stored
+from changecast.llm.storage import discard, numbered, stored
 
 PASSAGE = 200
 LEAD = 64
@@ -80,8 +80,11 @@ def text_pieces(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return first, count, hashes[lead], _mixed(whole ^ count.astype(np.uint64))
 
 
-def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which starts have the same next ``PASSAGE`` bytes as another: a most-significant-first sort of suffixes."""
+def repeated_starts(data: np.ndarray, starts: np.ndarray, keep_first: bool = False) -> np.ndarray:
+    """Which starts have the same next ``PASSAGE`` bytes as another: a most-significant-first sort of suffixes.
+
+    With ``keep_first``, as an earlier one; the sort is stable, so the first of equal ones leads them.
+    """
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
     keys = np.zeros(len(data) + 1, dtype=np.uint64)
     for i in range(8):
@@ -98,7 +101,7 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         if not len(left):
             break
     found = np.zeros(len(starts), dtype=bool)
-    found[left] = True
+    found[left[np.diff(group, prepend=-1) == 0] if keep_first else left] = True
     return found
 
 
@@ -125,14 +128,14 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["row", "start", "lead", "piece", "crowded"])
 
 
-def _sort_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_range(batches: Iterable[pa.RecordBatch], keep_first: bool = False) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of one range, a slab of whole leads at a time."""
     def resolve(slab: list[tuple]) -> pa.RecordBatch:
-        rows, begins, _, pieces = zip(*slab, strict=True)
+        rows, begins, _, pieces = zip(*sorted(slab, key=lambda piece: piece[:2]), strict=True)
         sizes = np.array([len(piece) for piece in pieces])
         counts, offsets = sizes - PASSAGE + 1, np.cumsum(sizes) - sizes
         inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        found = repeated_starts(np.frombuffer(b"".join(pieces), np.uint8), inside + np.repeat(offsets, counts))
+        found = repeated_starts(np.frombuffer(b"".join(pieces), np.uint8), inside + np.repeat(offsets, counts), keep_first)
         owner, at = np.repeat(np.arange(len(slab)), counts)[found], inside[found]
         opens = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
         ends = np.append(opens[1:], len(at)) - 1 if len(opens) else opens
@@ -168,8 +171,11 @@ def _cut_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                              names=["row", "start", "suffix"])
 
 
-def _match_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of one sorted range whose suffix equals a neighbour's; only the range's first and last keep their suffix."""
+def _match_neighbours(batches: Iterable[pa.RecordBatch], keep_first: bool = False) -> Iterator[pa.RecordBatch]:
+    """Places of one sorted range whose suffix equals a neighbour's; only the range's first and last keep their suffix.
+
+    With ``keep_first``, only those equal to the neighbour before them.
+    """
     last, seen = None, 0
     for batch in batches:
         if not batch.num_rows:
@@ -179,32 +185,38 @@ def _match_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         table = pa.Table.from_batches([batch] if last is None else [last, batch])
         suffixes = table.column("suffix")
         same = pc.equal(suffixes.slice(1), suffixes.slice(0, len(suffixes) - 1)).to_numpy().astype(bool)
-        found = table.filter(pa.array(np.append(same, False) | np.insert(same, 0, False)))
+        found = table.filter(pa.array(np.append(same & (not keep_first), False) | np.insert(same, 0, False)))
         yield from found.set_column(2, "suffix", pa.nulls(len(found), pa.binary())).to_batches()
         last, seen = batch.slice(batch.num_rows - 1), seen + batch.num_rows
     if seen > 1:
         yield last
 
 
-def _crowded_spans(pieces: DataFrame) -> DataFrame:
+def _crowded_spans(pieces: DataFrame, keep_first: bool) -> DataFrame:
     """Repeated passages among pieces of leads too large for one task; equal suffixes may lie in several ranges."""
     suffixes = pieces.select("row", "start", "piece").mapInArrow(_cut_suffixes, "row long, start int, suffix binary")
     order = ["suffix", "row", "start"]
     ranges = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(ranges.mapInArrow(_match_neighbours, "row long, start int, suffix binary"), "sorted-suffixes")
+    found = stored(ranges.mapInArrow(partial(_match_neighbours, keep_first=keep_first), "row long, start int, suffix binary"), "sorted-suffixes")
     edges = found.where("suffix is not null").groupBy("suffix").agg(F.collect_list(F.struct("row", "start")).alias("places"))
-    across = edges.where("size(places) > 1").select(F.explode("places").alias("place")).select("place.*")
+    places = F.slice(F.array_sort("places"), 2 if keep_first else 1, F.size("places"))
+    across = edges.where("size(places) > 1").select(F.explode(places).alias("place")).select("place.*")
     return found.where("suffix is null").select("row", "start").union(across).select("row", "start", (F.col("start") + PASSAGE).alias("stop"))
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Byte spans of repeated passages by ``row``; ``texts`` has ``row`` and ``text`` and is read twice."""
-    pieces = stored(texts.mapInArrow(_find_pieces, "row long, start int, starts int, lead long, whole long"), "pieces")
-    leads = pieces.groupBy("lead").agg(F.count("*").alias("n")).where("n > 1").select("lead")
-    pieces = stored(pieces.join(leads, "lead", "left_semi"), "shared-leads")
+def repeated_spans(texts: DataFrame, keep_first: bool = False) -> DataFrame:
+    """Byte spans of repeated passages by ``row``; ``texts`` has ``row`` and ``text`` and is read twice.
+
+    With ``keep_first``, the copy with the lowest row and start has no span of its own.
+    """
+    found = stored(texts.mapInArrow(_find_pieces, "row long, start int, starts int, lead long, whole long"), "pieces")
+    leads = stored(found.groupBy("lead").agg(F.count("*").alias("n")).where("n > 1").select("lead"), "leads-met-twice")
+    pieces = stored(found.join(leads, "lead", "left_semi"), "shared-leads")
+    discard(found, leads)
     equal = stored(pieces.groupBy("lead", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("place")), "equal-pieces")
     single = equal.groupBy("lead").agg(F.min("n").alias("least"), (F.count("*") > LEAD_PIECES).alias("crowded")).where("least = 1").drop("least")
-    whole = pieces.join(equal.where("n > 1").select("lead", "whole"), ["lead", "whole"], "left_semi")
+    whole = pieces.join(equal.where("n > 1").select("lead", "whole", "place"), ["lead", "whole"])
+    whole = whole.where(F.struct("row", "start") != F.col("place")) if keep_first else whole
     spans = whole.select("row", "start", (F.col("start") + F.col("starts") - 1 + PASSAGE).alias("stop"))
     # one piece stands for all equal ones where others with its lead are still open
     compared = equal.join(single, "lead").select("lead", "crowded", "place.*").join(
@@ -212,9 +224,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     wanted = compared.groupBy("row").agg(F.collect_list(F.struct("start", "starts", "lead", "crowded")).alias("pieces"))
     cut = stored(texts.join(wanted, "row").select("row", "text", "pieces").mapInArrow(
         _cut_pieces, "row long, start int, lead long, piece binary, crowded boolean"), "open-pieces")
-    spans = spans.union(_crowded_spans(cut.where("crowded")))
+    spans = spans.union(_crowded_spans(cut.where("crowded"), keep_first))
     ranges = cut.where("not crowded").drop("crowded").repartitionByRange("lead").sortWithinPartitions("lead")
-    return spans.union(ranges.mapInArrow(_sort_range, "row long, start int, stop int"))
+    spans = stored(spans.union(ranges.mapInArrow(partial(_sort_range, keep_first=keep_first), "row long, start int, stop int")), "repeated-spans")
+    discard(pieces, equal, cut)
+    return spans
 
 
 def _remove(batches: Iterable[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
@@ -229,15 +243,16 @@ def _remove(batches: Iterable[pa.RecordBatch], as_text: bool) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch.column(0), remaining, pa.array(merged, SPAN_TYPE)], names=["doc", "kept", "spans"])
 
 
-def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, as_text: bool = False, keep_first: bool = False) -> DataFrame:
     """For every row (as struct ``doc``) the bytes that remain in ``kept`` and the byte ``spans`` removed.
 
-    Every copy of a repeated passage goes, the first one too.  ``documents`` needs ``text``.  Null texts are empty.
+    Every copy of a repeated passage goes, the first one too unless ``keep_first``.  ``documents`` needs ``text``.  Null
+    texts are empty.  Repeated rows are copies of each other like any equal texts.
     Spans may start or end inside a character; ``as_text`` gives the rest as a string without such parts of characters.
     """
     rows = numbered(documents)
     texts = rows.select("row", F.col("doc.text").cast("string").alias("text"))
-    spans = repeated_spans(texts).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = repeated_spans(texts, keep_first).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     joined = rows.join(spans, "row", "left").select("doc", F.col("doc.text").cast("string").alias("text"), "spans")
     kind = rows.schema["doc"].dataType.simpleString()
     return joined.mapInArrow(partial(_remove, as_text=as_text), f"doc {kind}, kept {'string' if as_text else 'binary'}, spans {SPANS}")
