@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from changecast.config import CODE_EXTENSIONS
 from changecast.functions.columns import is_code_file, parse_iso_utc, resolve_path
+from changecast.operators.components import connected_components
+from changecast.session import work_dir
+from changecast.sources.tables import stored_in_full
 
 COMMIT_COLUMNS = ["commit_hash", "repo", "committed_at", "author", "is_merge"]
 EVENT_COLUMNS = [
@@ -93,6 +96,27 @@ def change_events(raw_changes: DataFrame, commits: DataFrame,
     return events, quarantine
 
 
+def rename_lineages(raw_changes: DataFrame, events: DataFrame) -> DataFrame:
+    """Per repository and path: the paths that renames tie together, named by the first of them, and all their changes.
+
+    A rename links the event's file to its old path; chains, forks and cycles of links form one lineage.  Paths get
+    numbers before they are tied, so that the rounds of joins move numbers only.  ``events`` is read more than once.
+    """
+    store = lambda frame, name: stored_in_full(frame, work_dir(events.sparkSession, name))
+    key = ["commit_hash", "mod_seq"]
+    old = distinct_changes(raw_changes).where(F.col("change_type") == "RENAME").select(*key, resolve_path(F.lit(""), "old_path").alias("old"))
+    renames = store(events.select(*key, "repo", "file").join(old.where("old != ''"), key).select("repo", "file", "old").distinct(), "renames")
+    counts = events.groupBy("repo", F.col("file").alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    known = counts.union(renames.select("repo", "old", F.lit(0).cast("long"))).groupBy("repo", "path").agg(F.sum("n").alias("n"))
+    paths = store(known.withColumn("node", F.monotonically_increasing_id()), "paths")
+    node = lambda name: paths.select("repo", F.col("path").alias(name), F.col("node").alias(f"{name}_node"))
+    links = renames.join(node("file"), ["repo", "file"]).join(node("old"), ["repo", "old"]).select("file_node", "old_node")
+    roots = connected_components(links).select(F.col("row").alias("node"), "root")
+    tied = store(paths.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "tied_paths")
+    lineages = store(tied.groupBy("root").agg(F.min("path").alias("lineage"), F.count(F.lit(1)).alias("n_paths"), F.sum("n").alias("n_changes")), "lineages")
+    return tied.join(lineages, "root").select("repo", "path", "lineage", "n_paths", "n_changes")
+
+
 def author_activity(raw_commits: DataFrame, events: DataFrame) -> DataFrame:
     """Per repository and calendar month of commit time: commits, merges, active and new authors, churn.
 

@@ -32,6 +32,42 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], score: str, label: st
     )
 
 
+def running_totals(counts: DataFrame, groups: Sequence[str], n: str, value: str = "value", n_buckets: int = 64) -> DataFrame:
+    """Add ``below``: the sum of ``n`` over the smaller values of the group.  ``counts`` has one row per group and value.
+
+    Values are cut into ordered buckets, so that no task sums more than one bucket of a group.
+    """
+    fractions = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = counts.groupBy(*groups).agg(F.percentile_approx(value, fractions, 10_000).alias("_bounds"))
+    keyed = counts.join(bounds, list(groups)).withColumn("_bucket", _bucket_of(value, "_bounds")).drop("_bounds")
+    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = keyed.groupBy(*groups, "_bucket").agg(F.sum(n).alias("_n"))
+    offsets = totals.select(*groups, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    summed = keyed.join(offsets, [*groups, "_bucket"]).withColumn("below", F.col("_offset") + F.coalesce(F.sum(n).over(within), F.lit(0)))
+    return summed.drop("_bucket", "_offset")
+
+
+def distribution_distance(given: DataFrame, reference: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Largest distance between the distribution functions of each group's values and of the reference's.
+
+    ``given`` has the ``by`` columns, ``feature`` and ``value``, ``reference`` has ``feature`` and ``value``.  A group's function
+    is flat between its own values while the reference's only rises, so the largest distance lies at one of the group's
+    values or right before it.  The reference is therefore ranked once, not once per group.  Returns ``by``, ``feature``,
+    ``n_given`` and ``distance``, which is null without reference values.
+    """
+    groups = [*by, "feature"]
+    own = given.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("n"))
+    merged = reference.select("feature", "value", F.lit(1).cast("long").alias("m")).union(own.select("feature", "value", F.lit(0).cast("long")))
+    ranked = running_totals(merged.groupBy("feature", "value").agg(F.sum("m").alias("m")), ["feature"], "m").withColumnRenamed("below", "m_below")
+    whole = reference.groupBy("feature").agg(F.count(F.lit(1)).alias("n_reference"))
+    totals = own.groupBy(*groups).agg(F.sum("n").alias("n_given"))
+    placed = running_totals(own, groups, "n").join(ranked, ["feature", "value"]).join(totals, groups).join(whole, "feature", "left")
+    apart = lambda n, m: F.abs(n / F.col("n_given") - m / F.col("n_reference"))
+    farthest = F.greatest(apart(F.col("below"), F.col("m_below")), apart(F.col("below") + F.col("n"), F.col("m_below") + F.col("m")))
+    return placed.groupBy(*groups).agg(F.first("n_given").alias("n_given"), F.max(farthest).alias("distance"))
+
+
 def auc_from_value_counts(vc: DataFrame, group_cols: Sequence[str], n_buckets: int = 64) -> DataFrame:
     """Exact AUC per group from ``value_counts`` output, with the class counts.
 

@@ -169,6 +169,23 @@ def file_features(current: DataFrame, pr_files: DataFrame, cfg: PullRequestConfi
     return out.withColumn("is_focused_pr", (F.col("file_type_diversity") <= 1).cast("int"))
 
 
+RISK_FEATURES = ("size_log", "changed_files_log", "commits_log", "comments_log", "review_comments_log", "listed_files_log")
+
+
+def risk_training_rows(current: DataFrame, pr_files: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Merged pull requests with ``RISK_FEATURES`` and ``y``: 1 if trouble was reported afterwards.
+
+    The features come from the pull requests and their files alone.
+    """
+    listed = pr_files.select(F.col("pr_id").alias("id"), "filename").distinct().groupBy("id").agg(F.count("filename").alias("listed_files"))
+    reported = outcomes.select(F.col("pr_id").alias("id"), F.lit(1).alias("y")).distinct()
+    rows = current.where("merged").join(listed, "id", "left").join(reported, "id", "left")
+    log = lambda value: F.log1p(F.greatest(F.coalesce(value, F.lit(0)), F.lit(0)).cast("double"))
+    size = F.coalesce("additions", F.lit(0)) + F.coalesce("deletions", F.lit(0))
+    counts = [log(F.col(name.removesuffix("_log"))).alias(name) for name in RISK_FEATURES[1:]]
+    return rows.select(F.col("id").alias("row_id"), log(size).alias("size_log"), *counts, F.coalesce("y", F.lit(0)).alias("y"))
+
+
 def rule_scores(current: DataFrame, files: DataFrame, discussion: DataFrame, cfg: PullRequestConfig) -> DataFrame:
     """Weighted rule score from reason flags, min-max normalised, with category and risky label.
 

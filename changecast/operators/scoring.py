@@ -23,24 +23,36 @@ REQUEST_SCHEMA = (
     "features map<string,string>, threshold string, "
     "items array<struct<features: map<string,string>, threshold: string>>"
 )
+ITEM_SCHEMA = "features map<string,string>, threshold string"
 DEFAULT_THRESHOLD = 0.5
 
 
 NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def _is_number(text: Column) -> Column:
+def is_number_text(text: Column) -> Column:
     """Text that reads as a number; a cast alone would also take type suffixes such as ``1d``."""
     return text.isNotNull() & text.rlike(NUMBER_TEXT) & text.try_cast("double").isNotNull()
 
 
 def _features_ok(features: Column) -> Column:
     """A features object whose every value is a number or numeric text."""
-    return features.isNotNull() & F.forall(F.map_values(features), _is_number)
+    return features.isNotNull() & F.forall(F.map_values(features), is_number_text)
 
 
 def _threshold_ok(threshold: Column) -> Column:
-    return threshold.isNull() | _is_number(threshold)
+    return threshold.isNull() | is_number_text(threshold)
+
+
+def _is_whole(body: Column) -> Column:
+    """Whether a body is one JSON value with nothing behind it.
+
+    Text behind the value would come before, or cut off, a marker that follows the body in an array.  The marker is
+    the body's own digest, so that no body can hold it.
+    """
+    marker = F.md5(body.cast("binary"))
+    array = F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]'))
+    return F.coalesce(F.get_json_object(array, "$[1]") == marker, F.lit(False))
 
 
 def parse_requests(requests: DataFrame, body: str = "body", keep: Sequence[str] = ("request_id", "received_at")
@@ -52,9 +64,7 @@ def parse_requests(requests: DataFrame, body: str = "body", keep: Sequence[str]
     invalid item gives no items.  ``quarantine`` holds the invalid request
     rows with their raw body and a reason.
     """
-    # inside brackets, text behind the object breaks the array or adds to it
-    whole = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
-    parsed = requests.withColumn("_j", F.when(whole, F.from_json(F.col(body), REQUEST_SCHEMA)))
+    parsed = requests.withColumn("_j", F.when(_is_whole(F.col(body)), F.from_json(F.col(body), REQUEST_SCHEMA)))
     single = F.col("_j.features").isNotNull()
     items = F.when(single, F.array(F.struct(F.col("_j.features").alias("features"),
                                             F.col("_j.threshold").alias("threshold")))).otherwise(F.col("_j.items"))
@@ -80,6 +90,32 @@ def parse_requests(requests: DataFrame, body: str = "body", keep: Sequence[str]
     return out, quarantine
 
 
+def judge_items(requests: DataFrame, body: str = "body", keep: Sequence[str] = ("request_id", "received_at")
+                ) -> tuple[DataFrame, DataFrame]:
+    """Parse request rows into (items, quarantine), judging each item by itself.
+
+    ``items`` has ``keep`` columns, ``item_index``, ``features``, ``threshold`` and ``error``, which says why an item cannot
+    be scored and is null if it can.  ``quarantine`` holds the rows whose body has no items, with a reason.
+    """
+    parsed = F.from_json(F.col(body), f"{ITEM_SCHEMA}, items array<string>")
+    single, named = F.col("_j.features").isNotNull(), F.array_contains(F.json_object_keys(F.col(body)), "features")
+    texts = F.when(single, F.array(body)).when(F.col("_j.items").isNotNull(), F.col("_j.items")).when(named, F.array(body))
+    found = requests.withColumn("_j", F.when(_is_whole(F.col(body)), parsed))
+    found = found.select(*requests.columns, F.when(F.col("_j").isNotNull(), texts).alias("_items"))
+    quarantine = found.where("_items is null").select(*requests.columns, F.lit("not a features object or items array").alias("reason"))
+    items = found.select(*keep, F.posexplode("_items").alias("item_index", "_text")).withColumn("_item", F.from_json("_text", ITEM_SCHEMA))
+    features, threshold = F.col("_item.features"), F.col("_item.threshold")
+    error = (
+        F.when(features.isNull(), "not an object with a features object")
+        .when(~_features_ok(features), "a feature value is not a number")
+        .when(~_threshold_ok(threshold), "the threshold is not a number")
+    )
+    return items.select(
+        *keep, "item_index", F.transform_values(features, lambda k, v: v.try_cast("double")).alias("features"),
+        threshold.try_cast("double").alias("threshold"), error.alias("error"),
+    ), quarantine
+
+
 def align_features(items: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ("request_id", "received_at"),
                    default_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One column per model feature in order (absent → 0.0), the threshold (null → default) and ``n_features``."""
@@ -142,6 +178,32 @@ def score_items(aligned: DataFrame, model: SavedModel, keep: Sequence[str] = ("r
     )
 
 
+def score_judged_items(items: DataFrame, model: SavedModel, keep: Sequence[str] = ("request_id", "received_at")) -> DataFrame:
+    """Items of ``judge_items`` with their scores; the score columns of an item with an ``error`` are null."""
+    aligned = align_features(items, model.features, (*keep, "error"))
+    scored = score_items(aligned, model, (*keep, "error"))
+    ok = F.col("error").isNull()
+    values = [F.when(ok, F.col(c)).alias(c) for c in ("prediction", "raw_prediction", "score", "threshold", "n_features")]
+    return scored.select(*keep, "item_index", ok.alias("ok"), "error", *values)
+
+
+def score_named_features(requests: DataFrame, model: SavedModel, keep: Sequence[str] = ("request_id",)) -> DataFrame:
+    """Score rows whose map ``features`` names exactly the columns that the saved model expects, in any order.
+
+    ``ok`` is false, and the score null, if a name is missing or extra or a value is null or infinite.  NaN counts as 0.
+    """
+    features = F.col("features")
+    names = F.array_sort(F.map_keys(features)) == F.array(*map(F.lit, sorted(model.features)))
+    finite = F.forall(F.map_values(features), lambda v: v.isNotNull() & (F.isnan(v) | (F.abs(v) < float("inf"))))
+    value = lambda name: F.coalesce(F.nanvl(F.try_element_at(features, F.lit(name)), F.lit(0.0)), F.lit(0.0))
+    laid = requests.select(
+        *keep, F.coalesce(F.array_size(F.map_keys(features)), F.lit(0)).alias("n_features"),
+        F.coalesce(names & finite, F.lit(False)).alias("ok"), *[value(name).alias(name) for name in model.features])
+    scored = score_column(laid, model)
+    return scored.select(*keep, "n_features", "ok", F.when(F.col("ok"), F.col("score")).alias("score"),
+                         F.when(F.col("ok"), (F.col("score") >= model.threshold).cast("int")).alias("prediction"))
+
+
 def request_counts(results: DataFrame, keep: Sequence[str] = ("request_id", "received_at")) -> DataFrame:
     """Items scored and predicted positive per request row."""
     return results.groupBy(*keep).agg(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from changecast.config import FEATURES
 from changecast.operators import evaluation as eval_ops
 from changecast.operators.scoring import score_column
+from changecast.session import work_dir
 from changecast.sources.models import SCORE_KINDS, SavedModel
+from changecast.sources.tables import stored_in_full
 
 # Hyperparameter grids per model kind, in the order candidates are tried
 # (the first candidate wins ties).  ``depth=None`` means unlimited.
@@ -277,6 +280,27 @@ def predict_holdout(fitted: Fitted, held: DataFrame) -> DataFrame:
     return scored.select("row_id", "score", "raw_prediction", (F.col("score") >= 0.5).cast("int").alias("prediction"))
 
 
+def out_of_fold_scores(rows: DataFrame, kind: str, params: dict, features: Sequence[str], k: int = 10, seed: int = 0,
+                       parallelism: int = 8) -> DataFrame:
+    """Score every row by a model that was fitted to the other folds only: (row_id, y, fold, score).
+
+    A fold whose other folds hold a single class has that class's label as score.
+    """
+    store = lambda frame, name: stored_in_full(frame, work_dir(rows.sparkSession, name))
+    folded = store(stratified_folds(rows.select("row_id", *features, "y"), k, seed), "folds")
+
+    def score(fold: int) -> DataFrame:
+        train, held = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+        classes = [row.y for row in train.select("y").distinct().collect()]
+        if len(classes) == 2:
+            return fit_model(train.drop("fold"), kind, params, features, seed=seed).score(held)
+        return held.withColumn("score", F.lit(float(classes[0]) if classes else None).cast("double"))
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        parts = [part.select("row_id", "y", "fold", "score") for part in pool.map(score, range(k))]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def nested_comparison(train: DataFrame, kinds: Sequence[str] = MODEL_KINDS, balances: Sequence[str] = BALANCE_MODES,
                       outer: int = 10, inner: int = 5, seed: int = 0, features: Sequence[str] = FEATURES,
                       parallelism: int = 8) -> DataFrame:

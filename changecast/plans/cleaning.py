@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changecast.config import FEATURES, LABEL, PanelConfig, TrimConfig
+from changecast.config import FEATURES, LABEL, RAW_METRICS, PanelConfig, TrimConfig
 from changecast.operators import cleaning as clean_ops
+from changecast.operators.scoring import is_number_text
 from changecast.plans import dataset
 from changecast.session import apply_session_conf, checkpoint_dir, work_dir
 from changecast.sources.tables import read_table, stored_in_full, write_table
+from changecast.sources.text_rows import read_positioned
 
 TRIM_SCHEMA = T.StructType([
     T.StructField("round", T.IntegerType()),
@@ -82,6 +84,29 @@ def export_training_set(spark: SparkSession, base_dir: str, out_dir: str | None
     return x.join(y, "row_id").select("row_id", *FEATURES, "y")
 
 
+def load_training_files(spark: SparkSession, features_path: str, labels_path: str, out_dir: str | None = None,
+                        features=RAW_METRICS, label: str = LABEL) -> DataFrame:
+    """Features and labels from two CSV tables that are tied only by the position of their rows.
+
+    Rows with a feature that is not a finite number are dropped.  Rows whose label is no number are written to
+    ``unreadable_labels`` under ``out_dir``, not guessed; other labels are cut to integers.  Tables of different length
+    raise ``ValueError``.
+    """
+    apply_session_conf(spark)
+    x, y = (read_positioned(spark, path) for path in (features_path, labels_path))
+    lengths = x.count(), y.count()
+    if lengths[0] != lengths[1]:
+        raise ValueError(f"{lengths[0]} rows of features and {lengths[1]} labels")
+    number = lambda c: F.when(is_number_text(F.col(c)), F.col(c).try_cast("double"))
+    rows = x.select("position", *[number(c).alias(c) for c in features]).join(
+        y.select("position", F.col(label).alias("_text"), number(label).try_cast("int").alias("y")), "position")
+    complete = clean_ops.drop_non_finite(rows, features)
+    out = out_dir or work_dir(spark, "load_training_files")
+    write_table(complete.where("y is null").select("position", F.col("_text").alias("label")), os.path.join(out, "unreadable_labels"))
+    write_table(complete.where("y is not null").drop("_text"), os.path.join(out, "training_rows"))
+    return spark.read.parquet(os.path.join(out, "training_rows"))
+
+
 def build_training_set_from_commits(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                     panel_cfg: PanelConfig = PanelConfig(), cfg: TrimConfig = TrimConfig()) -> DataFrame:
     """From the commit log to features and labels keyed by (repo, file, window_start).

@@ -123,6 +123,12 @@ def co_changed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return commit_ops.co_changed_files(events)
 
 
+def rename_lineages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repository and path: the lineage of names that the file has had, with the changes under all of them."""
+    events = stored_in_full(load_events(spark, base_dir)[0], work_dir(spark, "change_events"))
+    return commit_ops.rename_lineages(read_table(spark, base_dir, "file_changes"), events)
+
+
 def panel_label_drift(spark: SparkSession, base_dir: str, cfg: PanelConfig = PanelConfig()) -> DataFrame:
     """Per repository and window: how far the built panel's label rate moves from the repository's and from the last window."""
     return panel_ops.label_drift(panel_frame(spark, base_dir, cfg))

@@ -11,6 +11,7 @@ champion job refits the best pair on all rows and saves it.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -133,7 +134,13 @@ def train_champion(spark: SparkSession, base_dir: str, model_path: str | None =
 
 
 def save_trained_model(spark: SparkSession, base_dir: str, kind: str, params: dict, path: str,
-                       balance: str = "none", seed: int = DEFAULT_SEED) -> str:
-    """Fit ``kind`` with fixed ``params`` on all training rows and save it at ``path``."""
-    fitted = train_ops.fit_model(_training(spark, base_dir), kind, params, FEATURES, balance, seed)
+                       balance: str = "none", seed: int = DEFAULT_SEED, features: Sequence[str] = FEATURES) -> str:
+    """Fit ``kind`` with fixed ``params`` on all training rows and save it with its ``features`` at ``path``."""
+    fitted = train_ops.fit_model(_training(spark, base_dir), kind, params, features, balance, seed)
     return save_model(spark, fitted.model, path)
+
+
+def save_tuned_model(spark: SparkSession, base_dir: str, kind: str, path: str, seed: int = DEFAULT_SEED) -> str:
+    """Tune ``kind`` as the hold-out jobs do, without the held-out rows, and save the refitted model at ``path``."""
+    _, search = train_holdout(spark, base_dir, kind, seed)
+    return save_model(spark, search.best.model, path)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from changecast.config import PullRequestConfig
 from changecast.operators import pull_requests as pr_ops
+from changecast.operators.training import fit_model, out_of_fold_scores
 from changecast.session import apply_session_conf, work_dir
-from changecast.sources.tables import read_table, write_table
+from changecast.sources.models import save_model
+from changecast.sources.tables import read_table, stored_in_full, write_table
 
 
 def current_pull_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,6 +127,20 @@ def pr_risk_by_repo(spark: SparkSession, base_dir: str, cfg: PullRequestConfig =
     return pr_ops.risk_by_repo_month(current, scores)
 
 
+def train_pr_risk_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Learn from reported trouble which merged pull requests are risky, and score each by a model that never saw it.
+
+    A final model of all rows is saved with its feature order at ``model_path``, to score pull requests to come.
+    """
+    tables = (read_table(spark, base_dir, name) for name in ("pr_files", "pr_outcomes"))
+    rows = stored_in_full(pr_ops.risk_training_rows(current_pull_requests(spark, base_dir), *tables), work_dir(spark, "pr_risk_rows"))
+    kind, params, features = "logistic", {"C": 0.01}, pr_ops.RISK_FEATURES
+    if rows.select("y").distinct().count() == 2:
+        save_model(spark, fit_model(rows, kind, params, features).model, model_path or os.path.join(work_dir(spark, "models"), "pr_risk"))
+    scored = out_of_fold_scores(rows, kind, params, features)
+    return scored.select(F.col("row_id").alias("id"), "fold", F.col("y").alias("is_risky"), "score", (F.col("score") >= 0.5).cast("int").alias("prediction"))
+
+
 def pr_merge_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per repository and month: merged, closed and open pull requests and hours to merge and to close."""
     return pr_ops.merge_turnaround(current_pull_requests(spark, base_dir))

@@ -13,8 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changecast.config import FEATURES
 from changecast.operators import scoring as score_ops
-from changecast.operators.evaluation import evaluate_predictions
+from changecast.operators.evaluation import distribution_distance, evaluate_predictions
+from changecast.plans.cleaning import training_frame
 from changecast.session import apply_session_conf, work_dir
 from changecast.sources.models import load_model
 from changecast.sources.tables import read_table, stored_in_full, write_table
@@ -62,6 +64,39 @@ def score_requests_batch(spark: SparkSession, base_dir: str, model_path: str, ou
     return stored
 
 
+class BadRequestError(ValueError):
+    """Raised when requests that must all be good hold one that cannot be scored."""
+
+
+def score_requests_by_item(spark: SparkSession, base_dir: str, model_path: str, on_error: str = "report",
+                           out_dir: str | None = None) -> DataFrame:
+    """Score the good items of every request and say of each bad one why it has no score.
+
+    Writes the results and the quarantine of bodies without items under ``out_dir`` and returns the results, read back.
+    With ``on_error='fail'`` a bad item or body ends the run with ``BadRequestError`` before anything is written.
+    """
+    if on_error not in ("report", "fail"):
+        raise ValueError(f"on_error is 'report' or 'fail', not {on_error!r}")
+    apply_session_conf(spark)
+    model = load_model(spark, model_path)
+    items, quarantine = score_ops.judge_items(read_table(spark, base_dir, "score_requests"))
+    if on_error == "fail":
+        bad = items.where("error is not null").select("request_id", "error")
+        first = bad.union(quarantine.select("request_id", "reason")).first()
+        if first is not None:
+            raise BadRequestError(f"request {first.request_id}: {first.error}")
+    out = out_dir or work_dir(spark, "score_requests_by_item")
+    write_table(quarantine, os.path.join(out, "quarantine"))
+    write_table(score_ops.score_judged_items(items, model), os.path.join(out, "results"))
+    return spark.read.parquet(os.path.join(out, "results"))
+
+
+def score_named_requests(spark: SparkSession, requests: DataFrame, model_path: str) -> DataFrame:
+    """Score requests (``request_id`` and a map ``features``) with a saved model that brings its own feature columns."""
+    apply_session_conf(spark)
+    return score_ops.score_named_features(requests, load_model(spark, model_path))
+
+
 def score_with_champion(spark: SparkSession, base_dir: str, model_path: str) -> DataFrame:
     """Score request items with a saved model of any kind (lazy; nothing written).
 
@@ -83,6 +118,22 @@ def request_arrival_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_ops.arrival_delays(read_table(spark, base_dir, "score_requests"))
 
 
+def request_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per week of arrival and model feature: how far the values sent are from those that the models were trained on.
+
+    Only finite values given under the feature's name count; ``n_items`` are all parsed items of the week.
+    """
+    items = stored_in_full(parsed_requests(spark, base_dir)[0].select(F.date_trunc("week", "received_at").alias("week_start"), "features"),
+                           work_dir(spark, "parsed_items"))
+    finite = F.abs("value") < float("inf")
+    given = items.select("week_start", F.explode("features").alias("feature", "value")).where(F.col("feature").isin(*FEATURES) & finite)
+    trained = training_frame(spark, base_dir).select(F.explode(F.create_map(*[part for f in FEATURES for part in (F.lit(f), F.col(f))])).alias("feature", "value"))
+    distances = distribution_distance(given, trained, ["week_start"])
+    weeks = items.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_items")).withColumn("feature", F.explode(F.array(*map(F.lit, FEATURES))))
+    return weeks.join(distances, ["week_start", "feature"], "left").select(
+        "week_start", "feature", "n_items", F.coalesce("n_given", F.lit(0)).cast("long").alias("n_given"), "distance")
+
+
 def score_quality_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model and week of arrival: how well the served scores matched what happened later."""
     aligned = align_request_features(spark, base_dir)

@@ -123,6 +123,13 @@ SCORE_OUTCOMES = T.StructType([
     T.StructField("observed_at", T.TimestampType()),
 ])
 
+PR_OUTCOMES = T.StructType([
+    T.StructField("outcome_id", T.LongType()),
+    T.StructField("pr_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("observed_at", T.TimestampType()),
+])
+
 TABLES = {
     "repo_list": REPO_LIST,
     "git_commits": GIT_COMMITS,
@@ -133,4 +140,5 @@ TABLES = {
     "change_panel": CHANGE_PANEL,
     "score_requests": SCORE_REQUESTS,
     "score_outcomes": SCORE_OUTCOMES,
+    "pr_outcomes": PR_OUTCOMES,
 }

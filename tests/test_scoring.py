@@ -193,3 +193,57 @@ def test_score_quality_by_week(spark, sf_mid):
             assert r.roc_auc == pytest.approx(sum((a > b) + (a == b) / 2 for a in pos for b in neg) / len(pos) / len(neg))
         else:
             assert r.roc_auc is None
+
+
+def _body_rows(spark, bodies):
+    stamp = datetime.datetime(2024, 1, 1)
+    return spark.createDataFrame([(str(i), stamp, body) for i, body in enumerate(bodies)], "request_id string, received_at timestamp, body string")
+
+
+def test_text_behind_a_body_makes_it_invalid(spark):
+    good = '{"features":{"a":1}}'
+    items, quarantine = score_ops.parse_requests(_body_rows(spark, [good, good + "],[{}", good + ",0],[1", good + " x", good + "," + good, f" {good}\n"]))
+    assert {row.request_id for row in items.collect()} == {"0", "5"} and quarantine.count() == 4
+
+
+def test_items_are_judged_alone(spark):
+    bodies = ['{"items":[{"features":{"a":1}},5,"x",null,{"features":3},{"features":{"a":"2.5"},"threshold":"x"},{"features":{"a":null}},{"features":{}}]}',
+              '{"features":{"a":true}}', '{"features":7}', '{"features":{"a":2},"threshold":null}', '{"items":[]}', '{"items":5}', "[]", "", None, "{", '{"a":1}']
+    items, quarantine = score_ops.judge_items(_body_rows(spark, bodies))
+    found = {(row.request_id, row.item_index): row.error for row in items.collect()}
+    no_object, no_number = "not an object with a features object", "a feature value is not a number"
+    assert found == {("0", 0): None, **{("0", i): no_object for i in (1, 2, 3, 4)}, ("0", 5): "the threshold is not a number", ("0", 6): no_number,
+                     ("0", 7): None, ("1", 0): no_number, ("2", 0): no_object, ("3", 0): None}
+    assert {row.request_id for row in quarantine.collect()} == {"5", "6", "7", "8", "9", "10"}
+
+
+def _small_model(spark, tmp_path, features):
+    n = len(features)
+    model = SavedModel(path="", kind="logistic", features=list(features), mean=[0.0] * n, scale=[1.0] * n, coef=[1.0] * n, intercept=0.0)
+    return save_model(spark, model, str(tmp_path / "model"))
+
+
+def test_bad_items_are_reported_or_end_the_run(spark, tmp_path):
+    path = _small_model(spark, tmp_path, FEATURES)
+    _body_rows(spark, ['{"features":{"churn":2}}', '{"items":[{"features":{"churn":"?"}},{"features":{"churn":0},"threshold":0.7}]}', "no"]).selectExpr(
+        "request_id", "'c' client", "received_at sent_at", "received_at", "body").write.parquet(str(tmp_path / "score_requests.parquet"))
+    found = {(row.request_id, row.item_index): row for row in scoring.score_requests_by_item(spark, str(tmp_path), path).collect()}
+    assert set(found) == {("0", 0), ("1", 0), ("1", 1)}
+    assert math.isclose(found["0", 0].score, 1 / (1 + math.exp(-2))) and found["0", 0].prediction == 1 and found["0", 0].ok
+    assert (found["1", 0].ok, found["1", 0].score, found["1", 0].threshold, found["1", 0].n_features) == (False, None, None, None)
+    assert (found["1", 1].score, found["1", 1].prediction) == (0.5, 0)
+    out = str(tmp_path / "failed")
+    with pytest.raises(scoring.BadRequestError):
+        scoring.score_requests_by_item(spark, str(tmp_path), path, on_error="fail", out_dir=out)
+    assert not os.path.exists(out)
+
+
+def test_features_must_be_those_of_the_saved_model(spark, tmp_path):
+    path = _small_model(spark, tmp_path, ["b", "a"])
+    given = [{"a": 1.0, "b": 2.0}, {"b": 2.0, "a": 1.0}, {"a": 1.0}, {"a": 1.0, "b": 2.0, "c": 0.0}, {"a": 1.0, "B": 2.0}, {"a": float("nan"), "b": 3.0},
+             {"a": float("inf"), "b": 0.0}, {"a": None, "b": 0.0}, {}, None]
+    rows = spark.createDataFrame(list(enumerate(given)), "request_id long, features map<string,double>")
+    found = [row for row in sorted(scoring.score_named_requests(spark, rows, path).collect())]
+    assert [row.ok for row in found] == [True, True, False, False, False, True, False, False, False, False]
+    assert [row.n_features for row in found] == [len(features or {}) for features in given]
+    assert found[0].score == found[1].score == found[5].score and found[2].score is None and found[2].prediction is None
