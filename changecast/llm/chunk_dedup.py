@@ -81,10 +81,10 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     repeated = chunks.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     spans = (chunks.join(repeated.select("digest", "first"), "digest").where("place != first")
              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("parts")))
-    joined = F.aggregate("parts", F.expr("cast(array() as array<struct<start: int, stop: int>>)"), lambda runs, part: F.when(
-        (F.size(runs) > 0) & (F.try_element_at(runs, F.lit(-1))["stop"] == part["start"]),
-        F.concat(F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0))), F.array(F.struct(F.try_element_at(runs, F.lit(-1))["start"].alias("start"), part["stop"].alias("stop")))),
-    ).otherwise(F.concat(runs, F.array(part))))
+    # a run begins at a chunk that does not continue the one before, and ends at one that is not continued
+    firsts = F.filter("parts", lambda part, i: (i == 0) | (F.get("parts", F.greatest(i - 1, F.lit(0)))["stop"] != part["start"]))
+    lasts = F.filter("parts", lambda part, i: (i == F.size("parts") - 1) | (F.get("parts", i + 1)["start"] != part["stop"]))
+    joined = F.zip_with(firsts, lasts, lambda first, last: F.struct(first["start"].alias("start"), last["stop"].alias("stop")))
     passages = spans.select("row", F.filter(joined, lambda run: run["stop"] - run["start"] >= LEAST_PASSAGE).alias("spans"))
     return texts.select("row", "doc_id", "n_bytes").join(passages, "row", "left").select(
         "doc_id", "n_bytes", F.coalesce("spans", F.expr("cast(array() as array<struct<start: int, stop: int>>)")).alias("spans"))

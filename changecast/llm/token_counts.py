@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from changecast.llm.tokens import TextEncoder, text_encoder
 
-SEGMENT = re.compile(r".{1,256}?\Z|.{256,}?(?= [A-Za-z])|.+", re.DOTALL)
+LETTER = r"[^\W\d_]"
+# a token ends before a space with a letter behind it, and between a letter and a mark, which serves scripts without spaces
+SEGMENT = re.compile(rf".{{1,256}}?\Z|.{{256,}}?(?= {LETTER}|(?<={LETTER})[,.;:!?()，。、；：！？「」])|.+", re.DOTALL)
 
 
 class CountTree:
