@@ -123,7 +123,7 @@ def most_correlated(correlations: DataFrame, cols: Sequence[str] = RAW_METRICS)
 
 
 def class_comparison(df: DataFrame, cols: Sequence[str] = RAW_METRICS, label: str = LABEL) -> DataFrame:
-    """Mean per class and the relative difference in percent (0 unless the class-0 mean is positive)."""
+    """Mean per class and the relative difference in percent: 0 unless the class-0 mean is positive, null without class-1 rows."""
     y = F.col(label)
     exprs = []
     for c in cols:
@@ -131,7 +131,7 @@ def class_comparison(df: DataFrame, cols: Sequence[str] = RAW_METRICS, label: st
         exprs += [F.avg(F.when(y == 0, x)).alias(f"{c}__m0"), F.avg(F.when(y == 1, x)).alias(f"{c}__m1")]
     long = _stack(df.agg(*exprs), cols, {"m0": "mean_0", "m1": "mean_1"})
     diff = F.when(F.col("mean_0") > 0, (F.col("mean_1") - F.col("mean_0")) / F.col("mean_0") * 100.0).otherwise(F.lit(0.0))
-    return long.withColumn("diff_pct", F.coalesce(diff, F.lit(0.0)))
+    return long.withColumn("diff_pct", diff)
 
 
 def _quartiles(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:

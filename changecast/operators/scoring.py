@@ -148,12 +148,6 @@ def score_column(df: DataFrame, model: SavedModel) -> DataFrame:
         return df.withColumn("score", linear_margin(model)).withColumn("raw_prediction", (F.col("score") > 0).cast("int"))
     vec = df.withColumn("features", array_to_vector(F.array(*[F.col(c).cast("double") for c in model.features])))
     scored = model.pipeline.transform(vec)
-    members = int(model.params.get("members", 1)) if model.kind == "balanced_forest" else 0
-    if members:
-        # A balanced forest averages the class-1 probability of its members.
-        score = sum(vector_to_array(f"probability_{j}")[1] for j in range(members)) / float(members)
-        out = scored.withColumn("score", score.cast("double")).withColumn("raw_prediction", (F.col("score") > 0.5).cast("int"))
-        return out.drop("features", *[f"{c}_{j}" for j in range(members) for c in ("rawPrediction", "probability", "prediction")])
     if model.score_kind == "probability":
         score = vector_to_array("probability")[1]
     elif model.score_kind == "margin":

@@ -11,12 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LinearSVC,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,8 +51,6 @@ BALANCE_MODES = ("none", "smote")
 
 # Deepest tree MLlib grows; stands for "unlimited".
 MAX_TREE_DEPTH = 30
-# Balanced forests are built from this many members, each on its own balanced sample.
-BALANCED_MEMBERS = 4
 # Histogram boosting: bins, depth (at most 16 leaves), leaf size, and the row
 # count above which a tenth of the rows stops rounds early.
 HIST_BINS = 255
@@ -157,25 +162,29 @@ def _linear(train: DataFrame, kind: str, params: dict, features: Sequence[str],
     return Fitted(model, n)
 
 
-def _balanced_samples(train: DataFrame, seed: int, members: int) -> list[DataFrame]:
-    """``members`` samples, each of all minority rows and as many distinct majority rows."""
-    counts = {r.y: r["count"] for r in train.groupBy("y").count().collect()}
+def _repeat_minority(data: DataFrame, seed: int) -> tuple[DataFrame, float]:
+    """Repeat the rows of the smaller class until both classes weigh the same, and the share each tree should draw.
+
+    A tree that draws this share of the rows, with replacement, gets about as many rows of each class as the smaller one
+    has.  Every tree draws anew from all rows.
+    """
+    counts = {row.y: row["count"] for row in data.groupBy("y").count().collect()}
     if len(counts) < 2:
-        return [train] * members
-    minority = min(counts, key=lambda c: (counts[c], c))
-    n_min = counts[minority]
-    out = []
-    for j in range(members):
-        ranked = class_rank(train, seed * 1000 + j + 1)
-        out.append(ranked.where((F.col("y") == minority) | (F.col("_rank") < n_min)).drop("_rank"))
-    return out
+        return data, 1.0
+    least, most = sorted(counts, key=lambda y: (counts[y], y))
+    copies = counts[most] / counts[least]
+    extra = (uniform(seed, F.col("row_id")) < copies % 1).cast("int")
+    times = F.when(F.col("y") == least, F.lit(int(copies)) + extra).otherwise(F.lit(1))
+    return data.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).drop("_copy"), 1 / copies
 
 
 def _trees(train: DataFrame, kind: str, params: dict, features: Sequence[str], balance: str, seed: int) -> Fitted:
-    data = train.select(*features, "y")
+    key = "row_id" if "row_id" in train.columns else F.xxhash64(*features, "y").alias("row_id")
+    data = train.select(key, *features, "y")
     if balance == "smote":
         from changecast.operators.smote import smote
-        data = smote(train.select("row_id", *features, "y"), features, seed=seed).drop("is_synthetic", "row_id")
+        data = smote(data, features, seed=seed).drop("is_synthetic")  # new rows have no id
+        data = data.withColumn("row_id", F.coalesce("row_id", F.xxhash64(*features)))
     data = with_vector(data, features).persist(StorageLevel.MEMORY_AND_DISK)
     n = data.count()
     # a fit runs a job per tree level or round, so small tables should not be spread over many tasks
@@ -185,18 +194,14 @@ def _trees(train: DataFrame, kind: str, params: dict, features: Sequence[str], b
     if kind == "forest":
         est = RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=int(params["trees"]),
                                      maxDepth=MAX_TREE_DEPTH if depth is None else int(depth),
-                                     featureSubsetStrategy="sqrt", seed=seed)
+                                     featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed)
         stages.append(est.fit(data))
     elif kind == "balanced_forest":
-        per = max(1, int(params["trees"]) // BALANCED_MEMBERS)
-        for j, sample in enumerate(_balanced_samples(data.withColumn("row_id", F.monotonically_increasing_id()),
-                                                     seed, BALANCED_MEMBERS)):
-            est = RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=per,
-                                         maxDepth=MAX_TREE_DEPTH if depth is None else int(depth),
-                                         featureSubsetStrategy="sqrt", bootstrap=False, subsamplingRate=1.0,
-                                         seed=seed + j, probabilityCol=f"probability_{j}",
-                                         rawPredictionCol=f"rawPrediction_{j}", predictionCol=f"prediction_{j}")
-            stages.append(est.fit(sample.drop("row_id")))
+        balanced, share = _repeat_minority(data, seed)
+        est = RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=int(params["trees"]),
+                                     maxDepth=MAX_TREE_DEPTH if depth is None else int(depth),
+                                     featureSubsetStrategy="sqrt", subsamplingRate=share, cacheNodeIds=True, seed=seed)
+        stages.append(est.fit(balanced))
     elif kind == "boosting":
         est = GBTClassifier(featuresCol="features", labelCol="y", maxIter=int(params["rounds"]),
                             stepSize=float(params["rate"]), maxDepth=3, seed=seed)
@@ -207,7 +212,7 @@ def _trees(train: DataFrame, kind: str, params: dict, features: Sequence[str], b
                             minInstancesPerNode=HIST_MIN_LEAF, seed=seed)
         fit_on = data
         if n > EARLY_STOP_ROWS:
-            fit_on = data.withColumn("_validation", uniform(seed, F.monotonically_increasing_id()) < 0.1)
+            fit_on = data.withColumn("_validation", uniform(seed, F.col("row_id")) < 0.1)
             est = est.setValidationIndicatorCol("_validation")
         stages.append(est.fit(fit_on))
     elif kind == "deep_boosting":
@@ -218,10 +223,30 @@ def _trees(train: DataFrame, kind: str, params: dict, features: Sequence[str], b
         raise ValueError(f"unknown model kind {kind!r}")
     data.unpersist()
     model = SavedModel(path="", kind=kind, features=list(features), score_kind=SCORE_KINDS[kind],
-                       params={**params, "members": len(stages)}, balance=balance, pipeline=PipelineModel(stages))
+                       params=dict(params), balance=balance, pipeline=PipelineModel(stages))
     return Fitted(model, n)
 
 
+def first_trees(fitted: Fitted, count: int) -> Fitted:
+    """The ensemble of the first ``count`` trees: a smaller forest, or the model that so many boosting rounds give."""
+    java, context = fitted.model.pipeline.stages[0]._java_obj, SparkContext._active_spark_context
+    every, ml = java.trees(), context._jvm.org.apache.spark.ml
+    if count >= len(every):
+        return fitted
+    boosted = fitted.model.kind not in ("forest", "balanced_forest")
+    trees = context._gateway.new_array(ml.regression.DecisionTreeRegressionModel if boosted else ml.classification.DecisionTreeClassificationModel, count)
+    for i in range(count):
+        trees[i] = every[i]
+    if boosted:
+        weights = context._gateway.new_array(context._jvm.double, count)
+        for i, weight in enumerate(list(java.treeWeights())[:count]):
+            weights[i] = weight
+        stage = GBTClassificationModel(ml.classification.GBTClassificationModel(java.uid(), trees, weights, java.numFeatures(), 2))
+    else:
+        stage = RandomForestClassificationModel(ml.classification.RandomForestClassificationModel(java.uid(), trees, java.numFeatures(), java.numClasses()))
+    return replace(fitted, model=replace(fitted.model, pipeline=PipelineModel([stage])))
+
+
 def fit_model(train: DataFrame, kind: str, params: dict, features: Sequence[str] = FEATURES, balance: str = "none",
               seed: int = 0) -> Fitted:
     """Fit one model kind with ``params`` on ``train`` (features and ``y``).
@@ -251,21 +276,31 @@ def grid_search(train: DataFrame, kind: str, grid: Sequence[dict] | None = None,
     grid = list(grid if grid is not None else MODEL_GRIDS[kind])
     folded = stratified_folds(train.select("row_id", *features, "y"), k, seed).persist(StorageLevel.MEMORY_AND_DISK)
     folded.count()
-    tasks = [(ci, fold) for ci in range(len(grid)) for fold in range(k)]
-
-    def run(task):
-        ci, fold = task
-        fitted = fit_model(folded.where(F.col("fold") != fold), kind, grid[ci], features, balance, seed)
-        held = fitted.score(folded.where(F.col("fold") == fold)).select(F.lit(fold).alias("fold"), "y", "score")
-        row = eval_ops.roc_auc(held, "y", "score", ["fold"]).first()
-        return row.auc if row else None
+    # candidates that differ in the number of trees alone share one fit of the largest
+    size = next((name for name in ("trees", "rounds") if name in grid[0]), None)
+    shared: dict[str, list[int]] = {}
+    for ci, params in enumerate(grid):
+        shared.setdefault(str({name: value for name, value in params.items() if name != size}), []).append(ci)
+    tasks = [(cis, fold) for cis in shared.values() for fold in range(k)]
+
+    def run(task) -> list[tuple[int, float | None]]:
+        cis, fold = task
+        largest = max(cis, key=lambda ci: grid[ci].get(size, 0))
+        fitted = fit_model(folded.where(F.col("fold") != fold), kind, grid[largest], features, balance, seed)
+        aucs = []
+        for ci in cis:
+            model = fitted if ci == largest else first_trees(fitted, int(grid[ci][size]))
+            held = model.score(folded.where(F.col("fold") == fold)).select(F.lit(fold).alias("fold"), "y", "score")
+            row = eval_ops.roc_auc(held, "y", "score", ["fold"]).first()
+            aucs.append((ci, row.auc if row else None))
+        return aucs
 
     # each model is scored right after its fit and then dropped, so only the AUC values are kept
     with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        aucs = list(pool.map(run, tasks))
+        aucs = [found for part in pool.map(run, tasks) for found in part]
     means = {}
     for ci in range(len(grid)):
-        known = [auc for (candidate, _), auc in zip(tasks, aucs) if candidate == ci and auc is not None]
+        known = [auc for candidate, auc in aucs if candidate == ci and auc is not None]
         means[ci] = sum(known) / len(known) if known else None
     scores = [(ci, grid[ci], means.get(ci)) for ci in range(len(grid))]
     best_ci = max(range(len(grid)), key=lambda ci: (means.get(ci) if means.get(ci) is not None else float("-inf"), -ci))

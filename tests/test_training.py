@@ -121,6 +121,34 @@ def test_grid_search_picks_best_mean_auc(frame):
     assert result.best_params == best[1] and result.best is not None
 
 
+@pytest.mark.parametrize("kind,params,size", [("boosting", {"rate": 0.1}, "rounds"), ("forest", {"depth": 4}, "trees")])
+def test_first_trees_are_the_smaller_model(frame, kind, params, size):
+    large, small = (train_ops.fit_model(frame, kind, {**params, size: n}) for n in (6, 3))
+    scores = lambda fitted: [row.score for row in fitted.score(frame).orderBy("row_id").collect()]
+    cut = train_ops.first_trees(large, 3)
+    assert len(cut.model.pipeline.stages[0].trees) == 3 and train_ops.first_trees(large, 9) is large
+    if kind == "boosting":
+        assert np.allclose(scores(cut), scores(small))
+    else:
+        assert eval_ops.roc_auc(cut.score(frame)).first().auc > 0.7
+
+
+def test_grid_search_shares_fits_between_tree_counts(frame, monkeypatch):
+    fits, plain = [], train_ops.fit_model
+    monkeypatch.setattr(train_ops, "fit_model", lambda train, kind, params, *rest: fits.append(params["rounds"]) or plain(train, kind, params, *rest))
+    result = train_ops.grid_search(frame, "boosting", [{"rounds": n, "rate": 0.1} for n in (2, 5)], k=2, refit=False)
+    assert fits == [5, 5] and all(auc > 0.5 for _, _, auc in result.scores) and len(result.scores) == 2
+
+
+def test_balanced_trees_draw_both_classes_alike(frame):
+    balanced, share = train_ops._repeat_minority(frame, 1)
+    counts = {row.y: row["count"] for row in frame.groupBy("y").count().collect()}
+    weighed = {row.y: row["count"] for row in balanced.groupBy("y").count().collect()}
+    least, most = sorted(counts, key=counts.get)
+    assert weighed[most] == counts[most] and abs(weighed[least] / weighed[most] - 1) < 0.1
+    assert abs(share * weighed[most] - counts[least]) < 1e-6
+
+
 def _brute_slots(vecs, counts, k):
     """Sorted neighbour distances of each distinct point by brute force, repeated rows counted."""
     pts = np.array(vecs)
