@@ -180,18 +180,23 @@ def file_ownership(events: DataFrame) -> DataFrame:
     )
 
 
-def co_changed_files(events: DataFrame) -> DataFrame:
+def co_changed_files(events: DataFrame, block_files: int = 1000) -> DataFrame:
     """Pairs of code files that one commit changed together, with how often each is changed at all.
 
     A file counts once per commit.  The files' own counts are joined before the
     pairs are formed and travel with them, so the pairs, by far the largest
-    table here, are shuffled once only, after partial counts.
+    table here, are shuffled once only, after partial counts.  Commits of more
+    than ``block_files`` files are dealt into blocks, and each pair of blocks is
+    joined on its own, so no task forms all pairs of a very large commit.
     """
     files = events.where(F.col("is_code")).select("repo", "commit_hash", "file").distinct()
     counted = files.join(files.groupBy("repo", "file").agg(F.count(F.lit(1)).alias("n")), ["repo", "file"])
-    first = counted.select("commit_hash", "repo", F.col("file").alias("file_a"), F.col("n").alias("n_a"))
-    second = counted.select("commit_hash", F.col("file").alias("file_b"), F.col("n").alias("n_b"))
-    pairs = first.join(second, "commit_hash").where(F.col("file_a") < F.col("file_b"))
+    blocks = files.groupBy("commit_hash").agg(F.ceil(F.count(F.lit(1)) / block_files).alias("blocks"))
+    dealt = counted.join(blocks, "commit_hash").withColumn("block", F.pmod(F.xxhash64("file"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    first = dealt.select("commit_hash", "repo", F.col("file").alias("file_a"), F.col("n").alias("n_a"), F.col("block").alias("block_a"), every.alias("block_b"))
+    second = dealt.select("commit_hash", F.col("file").alias("file_b"), F.col("n").alias("n_b"), every.alias("block_a"), F.col("block").alias("block_b"))
+    pairs = first.join(second, ["commit_hash", "block_a", "block_b"]).where(F.col("file_a") < F.col("file_b"))
     both = pairs.groupBy("repo", "file_a", "file_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("n_both"))
     return both.select(
         "repo", "file_a", "file_b", "n_both", "n_a", "n_b",

@@ -48,6 +48,27 @@ def running_totals(counts: DataFrame, groups: Sequence[str], n: str, value: str
     return summed.drop("_bucket", "_offset")
 
 
+def quantiles(df: DataFrame, cols: Sequence[str], fractions: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles of each column and group: ``by``, ``metric``, ``n_rows`` and the array ``q``.
+
+    They are interpolated linearly between order statistics, leave out nulls, and are null without values.  Rows are
+    counted per distinct value and values found by their rank, so no task holds all distinct values of a column.
+    """
+    groups = [*by, "metric"]
+    items = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in cols])
+    counts = df.select(*by, F.inline(items)).groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy(*groups).agg(F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n_values"))
+    placed = running_totals(counts.where(F.col("value").isNotNull()), groups, "n").join(totals, groups)
+    at_rank = lambda rank: F.max(F.when((F.col("below") <= rank) & (rank < F.col("below") + F.col("n")), F.col("value")))
+    places = [(F.col("n_values") - 1) * F.lit(float(q)) for q in fractions]
+    found = placed.groupBy(*groups, "n_values").agg(
+        *[at_rank(F.floor(place)).alias(f"_low{i}") for i, place in enumerate(places)],
+        *[at_rank(F.ceil(place)).alias(f"_high{i}") for i, place in enumerate(places)])
+    between = [F.when(F.col(f"_low{i}") == F.col(f"_high{i}"), F.col(f"_low{i}")).otherwise(
+        (F.ceil(place) - place) * F.col(f"_low{i}") + (place - F.floor(place)) * F.col(f"_high{i}")) for i, place in enumerate(places)]
+    return totals.drop("n_values").join(found.select(*groups, F.array(*between).alias("q")), groups, "left")
+
+
 def distribution_distance(given: DataFrame, reference: DataFrame, by: Sequence[str]) -> DataFrame:
     """Largest distance between the distribution functions of each group's values and of the reference's.
 

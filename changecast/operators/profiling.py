@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changecast.config import LABEL, RAW_METRICS
+from changecast.operators.evaluation import quantiles
 
 
 def _stack(df: DataFrame, names: Sequence[str], fields: dict[str, str], key: str = "metric") -> DataFrame:
@@ -74,11 +75,14 @@ def describe_metrics(df: DataFrame, cols: Sequence[str] = RAW_METRICS, digits: i
     exprs = []
     for c in cols:
         x = F.col(c).cast("double")
-        med = F.percentile_approx(x, 0.5, accuracy) if approx_median else F.percentile(x, 0.5)
+        med = F.percentile_approx(x, 0.5, accuracy) if approx_median else F.lit(None)
         exprs += [F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
                   med.cast("double").alias(f"{c}__median"), F.max(x).alias(f"{c}__max")]
     median_name = "median_est" if approx_median else "median"
     long = _stack(df.agg(*exprs), cols, {"mean": "mean", "std": "std", "min": "min", "median": median_name, "max": "max"})
+    if not approx_median:
+        medians = quantiles(df, cols, [0.5]).select("metric", F.col("q")[0].alias("median"))
+        long = long.drop("median").join(medians, "metric", "left").select(*long.columns)
     if digits is None:
         return long
     return long.select("metric", *[F.bround(c, digits).alias(c) for c in ["mean", "std", "min", median_name, "max"]])
@@ -135,11 +139,9 @@ def class_comparison(df: DataFrame, cols: Sequence[str] = RAW_METRICS, label: st
 
 
 def _quartiles(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
-    exprs = []
-    for c in cols:
-        q = F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75])
-        exprs += [q[0].alias(f"{c}__q1"), q[1].alias(f"{c}__median"), q[2].alias(f"{c}__q3")]
-    return df.groupBy(*by).agg(*exprs)
+    of = lambda c, i: F.max(F.when(F.col("metric") == c, F.col("q")[i]))
+    exprs = [of(c, i).alias(f"{c}__{name}") for c in cols for i, name in enumerate(["q1", "median", "q3"])]
+    return quantiles(df, cols, [0.25, 0.5, 0.75], by).groupBy(*by).agg(*exprs)
 
 
 def box_stats(df: DataFrame, cols: Sequence[str] = RAW_METRICS, label: str = LABEL, k: float = 1.5) -> DataFrame:
