@@ -121,6 +121,35 @@ def test_grid_search_picks_best_mean_auc(frame):
     assert result.best_params == best[1] and result.best is not None
 
 
+def test_linear_search_shares_its_passes(spark, frame):
+    jobs = lambda: spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+    before = jobs()
+    result = train_ops.grid_search(frame, "logistic", k=5, seed=1)
+    assert len(result.scores) == 5 and jobs() - before < 120
+
+
+@pytest.mark.parametrize("kind", ["logistic", "svm"])
+def test_linear_fit_is_the_least_loss(frame, kind):
+    model = train_ops.fit_model(frame, kind, {"C": 0.1}).model
+    rows = frame.collect()
+    x = (np.array([[r[f] for f in FEATURES] for r in rows]) - model.mean) / model.scale
+    sign = np.array([1.0 if r.y == 1 else -1.0 for r in rows])
+
+    def loss(point):
+        margin = sign * (x @ point[:-1] + point[-1])
+        each = np.logaddexp(0, -margin) if kind == "logistic" else np.maximum(0, 1 - margin)
+        return each.mean() + (point[:-1] ** 2).sum() / (2 * 0.1 * len(rows))
+
+    found, rng = np.array([*model.coef, model.intercept]), np.random.default_rng(1)
+    nearby = [loss(found + rng.normal(0, size, 13)) for size in (0.001, 0.01, 0.1) for _ in range(200)]
+    assert loss(found) <= min(nearby) + (1e-12 if kind == "logistic" else 1e-4)
+
+
+def test_linear_fit_of_one_class_gives_its_label(frame):
+    one = frame.where("y = 1")
+    assert {r.prediction for r in train_ops.predict_holdout(train_ops.fit_model(one, "logistic", {"C": 1.0}), one).collect()} == {1}
+
+
 @pytest.mark.parametrize("kind,params,size", [("boosting", {"rate": 0.1}, "rounds"), ("forest", {"depth": 4}, "trees")])
 def test_first_trees_are_the_smaller_model(frame, kind, params, size):
     large, small = (train_ops.fit_model(frame, kind, {**params, size: n}) for n in (6, 3))
