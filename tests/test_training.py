@@ -8,9 +8,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from changecast.config import FEATURES
 from changecast.operators import evaluation as eval_ops
+from changecast.operators import linear
 from changecast.operators import training as train_ops
 from changecast.operators.smote import smote
 
@@ -128,6 +130,27 @@ def test_linear_search_shares_its_passes(spark, frame):
     assert len(result.scores) == 5 and jobs() - before < 120
 
 
+def test_svm_search_and_refit_share_few_passes(spark, frame):
+    jobs = lambda: spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+    before = jobs()
+    result = train_ops.grid_search(frame, "svm", k=5, seed=1)
+    assert jobs() - before < 120
+    alone = train_ops.fit_model(frame, "svm", result.best_params).model
+    assert np.allclose(result.best.model.coef, alone.coef, atol=1e-3) and np.allclose(result.best.model.scale, alone.scale)
+
+
+@pytest.mark.parametrize("per_range", [30, 1_000])
+def test_held_out_aucs_are_exact(spark, frame, monkeypatch, per_range):
+    monkeypatch.setattr(linear, "SCORES_PER_RANGE", per_range)
+    folded = train_ops.stratified_folds(frame, 2, 1).withColumn("changes_count", F.round("changes_count"))
+    blocks = linear.packed(folded.repartition(3), FEATURES, folded.count())
+    tasks = [linear.LinearTask(0.1, (0.0,) * 12, (1.0,) * 12, fold) for fold in range(2)]
+    found = linear.held_out_aucs(blocks, tasks, [([1.0] + [0.0] * 11, 0.5)] * 2, "svm", folded.count())
+    for fold in range(2):
+        want = eval_ops.roc_auc(folded.where(F.col("fold") == fold), "y", "changes_count").first().auc
+        assert math.isclose(found[fold], want, rel_tol=1e-12)
+
+
 @pytest.mark.parametrize("kind", ["logistic", "svm"])
 def test_linear_fit_is_the_least_loss(frame, kind):
     model = train_ops.fit_model(frame, kind, {"C": 0.1}).model
