@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changecast.config import CODE_EXTENSIONS
 from changecast.operators import commits as commit_ops
-from changecast.session import use_disk_state
+from changecast.session import state_partitions
 from changecast.sources.tables import read_table_stream
 
 
@@ -38,22 +38,22 @@ def _sink(df: DataFrame, out_dir: str, name: str, available_now: bool, processin
 def start_commit_ingest(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True, processing_time: str = "10 seconds") -> list[StreamingQuery]:
     """Start the clean-commit and quarantine sinks under ``out_dir``."""
-    use_disk_state(spark)
     raw = read_table_stream(spark, source_dir, "git_commits", max_files_per_trigger)
     commits, quarantine = commit_ops.ingest_commits(raw)
-    return [_sink(commits, out_dir, "commits", available_now, processing_time),
-            _sink(quarantine, out_dir, "commit_quarantine", available_now, processing_time)]
+    with state_partitions(spark):
+        return [_sink(commits, out_dir, "commits", available_now, processing_time),
+                _sink(quarantine, out_dir, "commit_quarantine", available_now, processing_time)]
 
 
 def start_change_events(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True, processing_time: str = "10 seconds",
                         extensions: tuple[str, ...] = CODE_EXTENSIONS) -> StreamingQuery:
     """Start the change-event sink: change rows joined to commits as either side arrives."""
-    use_disk_state(spark)
     commits, _ = commit_ops.ingest_commits(read_table_stream(spark, source_dir, "git_commits", max_files_per_trigger))
     changes = read_table_stream(spark, source_dir, "file_changes", max_files_per_trigger)
     events, _ = commit_ops.change_events(changes, commits, extensions)
-    return _sink(events, out_dir, "change_events", available_now, processing_time)
+    with state_partitions(spark):
+        return _sink(events, out_dir, "change_events", available_now, processing_time)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

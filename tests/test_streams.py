@@ -39,6 +39,28 @@ def test_change_event_stream_equals_batch(spark, odd_dir):
     assert streamed.exceptAll(batch).count() == 0
 
 
+def _state_partitions(spark, run, checkpoint):
+    """Partitions of the first stateful step of a stream that starts with 200 shuffle partitions."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        run()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    return sum(name.isdigit() for name in os.listdir(os.path.join(checkpoint, "state", "0")))
+
+
+def test_commit_state_is_dealt_by_cores(spark):
+    source, out = (tempfile.mkdtemp(prefix="changecast-state-") for _ in range(2))
+    rows = spark.range(50).selectExpr("concat('c', id) commit_hash", "'r' repo", "'2024-01-01T00:00:00Z' committed_at_text", "'a' author_name",
+                                      "'a@b.c' author_email", "1 parent_count", "'' message", "timestamp_seconds(id) ingested_at")
+    rows.write.parquet(os.path.join(source, "git_commits.parquet"))
+    n = _state_partitions(spark, lambda: run_commit_ingest(spark, source, out), os.path.join(out, "_checkpoints", "commits"))
+    assert 0 < n <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(os.path.join(out, "commits")).count() == 50
+
+
 def test_incremental_refresh_equals_full_build(spark, sf_small):
     commits = spark.read.parquet(os.path.join(sf_small, "git_commits.parquet"))
     changes = spark.read.parquet(os.path.join(sf_small, "file_changes.parquet"))
