@@ -61,6 +61,16 @@ def test_commit_state_is_dealt_by_cores(spark):
     assert spark.read.parquet(os.path.join(out, "commits")).count() == 50
 
 
+def test_arrival_state_is_dealt_by_cores(spark):
+    from changecast.streaming.arrivals import run_arrival_stream
+    source, out = (tempfile.mkdtemp(prefix="changecast-state-") for _ in range(2))
+    rows = spark.range(50).selectExpr("concat('q', id) request_id", "'web' client", "timestamp_seconds(id * 600) sent_at", "timestamp_seconds(id * 600) received_at", "'{}' body")
+    rows.write.parquet(os.path.join(source, "score_requests.parquet"))
+    n = _state_partitions(spark, lambda: run_arrival_stream(spark, source, out), os.path.join(out, "_checkpoints", "arrivals"))
+    assert 0 < n <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(os.path.join(out, "arrivals")).agg(F.sum("n_requests")).first()[0] == 36
+
+
 def test_incremental_refresh_equals_full_build(spark, sf_small):
     commits = spark.read.parquet(os.path.join(sf_small, "git_commits.parquet"))
     changes = spark.read.parquet(os.path.join(sf_small, "file_changes.parquet"))
