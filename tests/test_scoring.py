@@ -217,6 +217,14 @@ def test_items_are_judged_alone(spark):
     assert {row.request_id for row in quarantine.collect()} == {"5", "6", "7", "8", "9", "10"}
 
 
+@pytest.mark.parametrize("parse", [score_ops.parse_requests, score_ops.judge_items])
+def test_a_body_is_parsed_once(spark, parse):
+    items, quarantine = parse(_body_rows(spark, ['{"features":{"a":1}}', "[]"]))
+    for rows in (score_ops.align_features(items, ["a", "b"]), quarantine):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("get_json_object(") == 1 and plan.count("StructField(items,") == 1
+
+
 def _small_model(spark, tmp_path, features):
     n = len(features)
     model = SavedModel(path="", kind="logistic", features=list(features), mean=[0.0] * n, scale=[1.0] * n, coef=[1.0] * n, intercept=0.0)
