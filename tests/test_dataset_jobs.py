@@ -148,3 +148,15 @@ def test_filled_cache_is_found_by_the_next_run(spark, sf_small, tmp_path, monkey
     status = cache.refresh_commit_cache(spark, sf_small, folder)
     assert status.where("status != 'hit' or n_stored > 0").count() == 0
     assert cache.read_commit_cache(spark, sf_small, cache_dir=folder).count() == len(rows)
+
+
+def test_a_small_cleaned_panel_has_few_partitions(spark, tmp_path):
+    rows = [(i, "r", f"f{i}.py", "2024-01-01T00:00:00+00:00", "2024-03-31T00:00:00+00:00", 1.0, 2.0, 1.0, 3.0, 1.0, 1.0, str(i % 2)) for i in range(40)]
+    spark.createDataFrame(rows, TABLES["change_panel"]).write.parquet(str(tmp_path / "change_panel.parquet"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        panel = cleaning.cleaned_panel(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert panel.count() == 40 and panel.rdd.getNumPartitions() <= 8
