@@ -46,9 +46,12 @@ def smote_oversample(spark: SparkSession, base_dir: str, k: int = 5, seed: int =
 
 
 def train_holdout(spark: SparkSession, base_dir: str, kind: str, seed: int = DEFAULT_SEED,
-                  parallelism: int = 8) -> tuple[DataFrame, train_ops.SearchResult]:
-    """Tune and refit ``kind`` on the training rows; return held-out predictions and the search."""
-    train, held = train_ops.holdout_split(_training(spark, base_dir))
+                  parallelism: int = 8, rows: DataFrame | None = None) -> tuple[DataFrame, train_ops.SearchResult]:
+    """Tune and refit ``kind`` on the training rows; return held-out predictions and the search.
+
+    ``rows`` is the training set of ``base_dir`` if the caller has it already.
+    """
+    train, held = train_ops.holdout_split(_training(spark, base_dir) if rows is None else rows)
     search = train_ops.grid_search(train, kind, seed=seed, parallelism=parallelism)
     return train_ops.predict_holdout(search.best, held), search
 
@@ -90,9 +93,9 @@ def train_deep_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluate_holdout_predictions(spark: SparkSession, base_dir: str, predictions: DataFrame | None = None) -> DataFrame:
     """Metrics of held-out predictions (the tuned logistic model's unless given), joined to the labels."""
-    preds = predictions if predictions is not None else train_logistic_model(spark, base_dir)
-    labels = _training(spark, base_dir).select("row_id", "y")
-    return eval_ops.evaluate_predictions(preds.join(labels, "row_id"), "y", "prediction", "score")
+    rows = _training(spark, base_dir)
+    preds = predictions if predictions is not None else train_holdout(spark, base_dir, "logistic", rows=rows)[0].select("row_id", "score", "prediction")
+    return eval_ops.evaluate_predictions(preds.join(rows.select("row_id", "y"), "row_id"), "y", "prediction", "score")
 
 
 def grid_search_model(spark: SparkSession, base_dir: str, kind: str = "logistic", balance: str = "none",

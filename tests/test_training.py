@@ -15,6 +15,7 @@ from changecast.operators import evaluation as eval_ops
 from changecast.operators import linear
 from changecast.operators import training as train_ops
 from changecast.operators.smote import smote
+from changecast.plans import modeling
 
 
 def _rows(n, seed=1, repeat=0):
@@ -235,3 +236,10 @@ def test_nearest_slots_match_brute_force(spark, n, repeat):
     for i, v in enumerate(distinct):
         dists = sorted(float(np.sqrt(((np.array(s) - np.array(v)) ** 2).sum())) for s in got[i])
         assert np.allclose(dists, want[i], atol=1e-9), (i, dists, want[i])
+
+
+def test_evaluation_builds_the_training_set_once(spark, frame, monkeypatch):
+    built = []
+    monkeypatch.setattr(modeling, "training_frame", lambda *args: built.append(args) or frame)
+    found = modeling.evaluate_holdout_predictions(spark, "made-up").first()
+    assert len(built) == 1 and found.n == frame.where("row_id % 5 = 0").count() and found.roc_auc > 0.5
