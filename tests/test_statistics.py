@@ -37,6 +37,14 @@ def test_large_commits_are_joined_in_blocks(spark):
     assert len(whole) > 100 and sorted(co_changed_files(events, block_files=3).collect()) == whole
 
 
+def test_events_are_worked_out_once(spark, sf_small):
+    events, _ = dataset.load_events(spark, sf_small)
+    plan = events.where("is_code")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+    read = co_changed_files(events).inputFiles()
+    assert read and not [path for path in read if path.startswith(f"file://{sf_small}")]
+
+
 def test_estimated_authors_are_within_five_percent(spark, sf_small):
     panel = dataset.panel_frame(spark, sf_small).select("repo", "window_start", "file", "n_authors")
     both = dataset.approx_window_authors(spark, sf_small).join(panel, ["repo", "window_start", "file"])
