@@ -7,6 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from changecast.operators.commits import change_events, ingest_commits
+from changecast.operators.panel import build_panel, first_changed_windows, repo_spans
 from changecast.plans import dataset
 from changecast.plans.incremental import refresh_panel
 from changecast.streaming.commits import run_change_events, run_commit_ingest
@@ -89,6 +91,40 @@ def test_incremental_refresh_equals_full_build(spark, sf_small):
     assert panel.exceptAll(full).count() == 0
 
 
+def _log(spark, commits, changes):
+    """Commits (hash, repo, day) and change rows (hash, repo, path) as raw tables."""
+    raw = spark.createDataFrame(commits, "commit_hash string, repo string, day int").selectExpr(
+        "commit_hash", "repo", "concat(date_add(date'2020-01-01', day), 'T00:00:00Z') committed_at_text", "concat('a', day % 3) author_name",
+        "'a@b.c' author_email", "1 parent_count", "'' message", "timestamp_seconds(day) ingested_at")
+    rows = spark.createDataFrame(changes, "commit_hash string, repo string, new_path string").selectExpr(
+        "commit_hash", "0 mod_seq", "repo", "cast(null as string) old_path", "new_path", "'MODIFY' change_type", "3 added_lines", "1 deleted_lines", "2 complexity")
+    return raw, rows
+
+
+def test_refresh_equals_full_build_after_every_batch(spark):
+    """A later batch, late change rows, a copy, a commit before all others, and rows without a repository."""
+    log = lambda repo, days: ([(f"{repo}{d}", repo, d) for d in days], [(f"{repo}{d}", repo, f"{d % 4}.py") for d in days])
+    (a, fa), (b, fb), (c, fc), (first, f_first) = log("a", range(0, 400, 10)), log("b", range(0, 400, 10)), log("a", range(400, 700, 10)), log("b", [-45])
+    batches = [(a + b, fa[:20] + fa[25:] + fb), (c, fc), (a[3:5], fa[20:25]), (first + [("n", None, 50)], f_first + [("a0", None, "x.py"), ("gone", "a", "x.py")]), ([], [])]
+    store, seen = tempfile.mkdtemp(prefix="changecast-panel-"), ([], [])
+    for k, (commits, changes) in enumerate(batches):
+        seen = seen[0] + commits, seen[1] + changes
+        found = refresh_panel(spark, store, *_log(spark, commits, changes), k)
+        raw, rows = _log(spark, [r for r in seen[0] if r[1]], [r for r in seen[1] if r[1]])
+        clean, _ = ingest_commits(raw)
+        full = build_panel(change_events(rows, clean)[0], repo_spans(clean))
+        assert sorted(found.collect()) == sorted(full.select(*found.columns).collect()) != []
+
+
+def test_refresh_starts_at_the_first_window_that_a_batch_can_change(spark):
+    days = [("x", d) for d in (0, 300, 400)] + [("y", d) for d in (0, 200, 300)] + [("z", d) for d in (0, 50)]
+    commits = spark.createDataFrame([(f"{r}{d}", r, d) for r, d in days], "commit_hash string, repo string, day int").selectExpr(
+        "commit_hash", "repo", "timestamp_seconds(day * 86400L) committed_at")
+    arrived = spark.createDataFrame([("x400",), ("y200",), ("z0",), ("unknown",)], "commit_hash string")
+    found = first_changed_windows(commits, arrived).selectExpr("repo", "unix_seconds(changed_from) div 86400 day").collect()
+    assert {row.repo: row.day for row in found} == {"x": 210, "y": 90, "z": 0}
+
+
 def test_arrival_windows_after_a_restart_equal_sql(spark, odd_dir):
     from changecast.streaming.arrivals import ARRIVAL_WINDOWS_SQL, run_arrival_stream
     from compare import assert_same
