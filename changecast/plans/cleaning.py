load_training_files: parse each line once for both result tables

Symptom: loading a small pair of text files took far more CPU than parsing them needs.
Evidence: at sf0.1 the query took 920 JVM CPU seconds a GB. One task spent about 4 seconds on 30615 lines, because each filter on a value brought its own copy of the line's parsing, and both result tables repeated the parsing and the join.
Fix: keep the joined rows on disk until the training rows and the unreadable labels are written. Filters then read parsed values.
Effect: at 1 GB of input CPU 1191 -> 433 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.52 GB, longest task 36 -> 4 s, peak JVM execution memory of a task 307 -> 280 MB; at 6 GB of input CPU 5573 -> 1051 s, shuffle 2.91 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.22 GB, longest task 208 -> 21 s, peak JVM execution memory of a task 302 -> 201 MB; with hot keys, at 1 GB of input CPU 1199 -> 449 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.52 GB, longest task 35 -> 5 s, peak JVM execution memory of a task 231 -> 356 MB.

@@ -102,10 +102,12 @@ def load_training_files(spark: SparkSession, features_path: str, labels_path: st
     number = lambda c: F.when(is_number_text(F.col(c)), F.col(c).try_cast("double"))
     rows = x.select("position", *[number(c).alias(c) for c in features]).join(
         y.select("position", F.col(label).alias("_text"), number(label).try_cast("int").alias("y")), "position")
+    rows = rows.persist(StorageLevel.DISK_ONLY)  # both tables below read them, and filters would parse each line again
     complete = clean_ops.drop_non_finite(rows, features)
     out = out_dir or work_dir(spark, "load_training_files")
     write_table(complete.where("y is null").select("position", F.col("_text").alias("label")), os.path.join(out, "unreadable_labels"))
     write_table(complete.where("y is not null").drop("_text"), os.path.join(out, "training_rows"))
+    rows.unpersist()
     return spark.read.parquet(os.path.join(out, "training_rows"))
 
 

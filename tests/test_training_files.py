@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from changecast.config import RAW_METRICS
+from changecast.plans import cleaning
 from changecast.plans.cleaning import load_training_files
+from changecast.sources.tables import write_table
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -38,6 +40,21 @@ def test_rows_are_tied_by_position_however_files_are_split(spark, files, size):
     assert {row.position: row.label for row in aside} == {7: None, 8: "true", 150: None}
 
 
+def test_lines_are_parsed_once_for_both_tables(spark, files, monkeypatch):
+    plans = []
+
+    def write(df, path):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+        write_table(df, path)
+
+    monkeypatch.setattr(cleaning, "write_table", write)
+    assert load_training_files(spark, str(files / "x"), str(files / "y.csv")).count() == 293
+    assert len(plans) == 2
+    for plan in plans:
+        above, kept, _ = plan.partition("InMemoryRelation")
+        assert kept and "from_csv" not in above
+
+
 def test_files_of_different_length_fail(spark, files):
     (files / "y.csv").write_text("will_change\n1\n0\n")
     with pytest.raises(ValueError, match="300 rows of features and 2 labels"):
